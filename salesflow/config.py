@@ -55,11 +55,14 @@ class Settings:
     gate_min_lift: float = 2.5
 
     # Gradient-boosted trees.
-    gbt_max_iter: int = 40
+    gbt_max_iter: int = 30
     gbt_max_depth: int = 4
     gbt_step_size: float = 0.1
     permutation_repeats: int = 5
 
+    # Text that stands for NULL in landing CSV files (None: an empty field is NULL).
+    landing_null_value: str | None = None
+
     # Raw feeds: (system, feed, raw table).
     feeds: tuple[tuple[str, str, str], ...] = field(
         default=(

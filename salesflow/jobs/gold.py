@@ -303,7 +303,9 @@ def nightly_sales_refresh(spark: SparkSession, landing_root: str, settings: Sett
     expected = [(system, feed) for system, feed, _ in settings.feeds]
     manifest = check_arrival(spark, run.lake, landing_root, expected)
     tables = {feed: table for _, feed, table in settings.feeds}
-    reconcile_gate(ingest_feeds(spark, run.lake, manifest, run.run_id, tables))
+    reconcile_gate(
+        ingest_feeds(spark, run.lake, manifest, run.run_id, tables, settings.landing_null_value)
+    )
     run = Run(
         spark, landing_root, settings, run.run_id,
         CatalogRawTables(spark, landing_root, run.lake.database("raw")),

@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesflow.sources.lake import checkpoint_dir
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the record index in its low 33 bits.
 
 
@@ -27,16 +29,25 @@ def _partitions(df: DataFrame, num_partitions: int | None) -> int:
 
 
 def _tag(df: DataFrame, order: Sequence[Column], num_partitions: int | None) -> DataFrame:
-    """Range-partition and sort, then tag each row with (partition, local index)."""
+    """Range-partition and sort, then tag each row with (partition, local index).
+
+    The tagged rows are read twice (for the partition totals and for the
+    rows themselves), so they are checkpointed once: a recomputation could
+    otherwise sample other range bounds, for instance when the input holds
+    floating-point sums whose last bits depend on the order of addition.
+    A reliable checkpoint also survives the loss of an executor.
+    """
     n = _partitions(df, num_partitions)
+    checkpoint_dir(df.sparkSession)
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     mid = F.monotonically_increasing_id()
-    return (
+    tagged = (
         ranged.withColumn("_mid", mid)
         .withColumn("_part", F.shiftrightunsigned(F.col("_mid"), _LOCAL_BITS))
         .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
         .drop("_mid")
     )
+    return tagged.checkpoint(eager=True)
 
 
 def with_global_position(

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder; a local session without one gets its own."""
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    current = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if current:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(current)
@@ -75,6 +75,19 @@ class Lake:
     def table(self, layer: str, name: str) -> DataFrame:
         return self.spark.table(self.table_name(layer, name))
 
+    def history(self, layer: str, name: str) -> DataFrame | None:
+        """An append-only table, from the catalog or, in a new session, from its folder."""
+        if self.exists(layer, name):
+            return self.table(layer, name)
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.folder(layer, name))
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if fs.exists(path) and any(
+            s.getPath().getName().endswith(".parquet") for s in fs.listStatus(path)
+        ):
+            return self.spark.read.parquet(self.folder(layer, name))
+        return None
+
 
 def new_run_id() -> str:
     """A sortable, unique name for one run's version folders."""
