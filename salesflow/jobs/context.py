@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from salesflow.config import DEFAULT, Settings
 from salesflow.plans import clean, star
 from salesflow.sources.feeds import RawTables
-from salesflow.sources.lake import Lake, new_run_id
+from salesflow.sources.lake import Lake, new_run_id, stage
 
 
 @dataclass
@@ -75,9 +75,22 @@ class Run:
         return clean.clean_stock(self.raw.stock)
 
     # Gold.
+    @cached_property
+    def fact_plan(self) -> DataFrame:
+        """The fact as a plan over the raw tables (items typed without the catalogue flag)."""
+        items = clean.type_order_items(self.raw.order_items)
+        return star.fact_sales(items, self.orders, self.products, self.customers)
+
     @cached_property
     def fact(self) -> DataFrame:
-        return star.fact_sales(self.order_items, self.orders, self.products, self.customers)
+        """The fact written once for this run, partitioned by year and month.
+
+        Jobs read the fact several times; storing it once keeps the joins
+        from running again for each use, cuts the lineage and lets date
+        filters prune partitions.
+        """
+        staged = stage(self.lake, self.fact_plan, "gold", "fact_sales", self.run_id, ("year", "month"))
+        return staged.read().select(*star.FACT_COLUMNS)
 
     @cached_property
     def dim_customer(self) -> DataFrame:

@@ -60,7 +60,7 @@ def publish_view(run: Run, df: DataFrame, name: str) -> DataFrame:
 
 def fact_sales(run: Run) -> DataFrame:
     """The sales fact, partitioned by year and month."""
-    return publish_gold(run, run.fact, "fact_sales", ("year", "month")).select(*FACT_COLUMNS)
+    return publish_gold(run, run.fact_plan, "fact_sales", ("year", "month")).select(*FACT_COLUMNS)
 
 
 def dim_customer(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
@@ -211,7 +211,7 @@ def _assertions(run: Run, fact: DataFrame, product_month_df: DataFrame) -> DataF
 def gold_assertions(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Every gold consistency check in one report; raises after reporting a failure."""
     run = Run(spark, root, settings)
-    fact = stage_gold(run, run.fact, "fact_sales", ("year", "month")).read()
+    fact = run.fact
     pm = marts.product_month(fact, run.dim_product, marts.abc_classes(fact, "sku", settings.abc_cuts))
     checks = _assertions(run, fact, pm)
     report = run.spark.createDataFrame(checks.collect(), checks.schema)
@@ -227,8 +227,8 @@ def publish_star(run: Run) -> dict[str, DataFrame]:
     assertion fails, so the previous night's tables stay.
     """
     s = run.settings
-    fact_staged = stage_gold(run, run.fact, "fact_sales", ("year", "month"))
-    fact = fact_staged.read()
+    fact_staged = stage_gold(run, run.fact_plan, "fact_sales", ("year", "month"))
+    fact = fact_staged.read().select(*FACT_COLUMNS)
     abc = marts.abc_classes(fact, "sku", s.abc_cuts)
     frames = {
         "dim_customer": run.dim_customer,
@@ -268,7 +268,7 @@ def documentation_audit(run: Run, objects: list[str]) -> DataFrame:
 def business_views_publish(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Publish the six views and the fact with descriptions, then audit them."""
     run = Run(spark, root, settings)
-    fact_staged = stage_gold(run, run.fact, "fact_sales", ("year", "month"))
+    fact_staged = stage_gold(run, run.fact_plan, "fact_sales", ("year", "month"))
     register_gold(fact_staged, list(FACT_COLUMNS))
     views = _views(run)
     for name, df in views.items():

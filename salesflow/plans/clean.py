@@ -103,6 +103,19 @@ def clean_products(raw: DataFrame) -> DataFrame:
     )
 
 
+def type_order_items(raw: DataFrame) -> DataFrame:
+    """Typed item columns with the return flag, without the catalogue lookup."""
+    return raw.select(
+        identifier("item_id").alias("item_id"),
+        identifier("order_id").alias("order_id"),
+        F.col("sku").cast("string").alias("sku"),
+        integer("quantity").alias("quantity"),
+        money("unit_price").alias("unit_price"),
+        percent("discount_pct").alias("discount_pct"),
+        money("gross_amount").alias("gross_amount"),
+    ).withColumn("is_return", F.col("quantity") < 0)
+
+
 def clean_order_items(raw: DataFrame, raw_products: DataFrame) -> DataFrame:
     """Type items; returns keep their negative quantity.
 
@@ -113,16 +126,7 @@ def clean_order_items(raw: DataFrame, raw_products: DataFrame) -> DataFrame:
         F.col("sku").cast("string").alias("_sku"),
         (F.col("is_active") == F.lit("N")).alias("_inactive"),
     )
-    qty = integer("quantity")
-    items = raw.select(
-        identifier("item_id").alias("item_id"),
-        identifier("order_id").alias("order_id"),
-        F.col("sku").cast("string").alias("sku"),
-        qty.alias("quantity"),
-        money("unit_price").alias("unit_price"),
-        percent("discount_pct").alias("discount_pct"),
-        money("gross_amount").alias("gross_amount"),
-    )
+    items = type_order_items(raw)
     joined = items.join(inactive, items["sku"] == inactive["_sku"], "left")
     return joined.select(
         "item_id",
@@ -130,7 +134,7 @@ def clean_order_items(raw: DataFrame, raw_products: DataFrame) -> DataFrame:
         "sku",
         "quantity",
         F.abs("quantity").alias("abs_quantity"),
-        (F.col("quantity") < 0).alias("is_return"),
+        "is_return",
         "unit_price",
         "discount_pct",
         "gross_amount",
