@@ -83,13 +83,14 @@ class Run:
 
     @cached_property
     def fact(self) -> DataFrame:
-        """The fact written once for this run, partitioned by year and month.
+        """The fact written once for this run.
 
         Jobs read the fact several times; storing it once keeps the joins
-        from running again for each use, cuts the lineage and lets date
-        filters prune partitions.
+        from running again for each use and cuts the lineage. The published
+        fact (see the nightly refresh) is the one partitioned by year and
+        month; this working copy skips partitioning to avoid small files.
         """
-        staged = stage(self.lake, self.fact_plan, "gold", "fact_sales", self.run_id, ("year", "month"))
+        staged = stage(self.lake, self.fact_plan, "work", "fact_sales", self.run_id)
         return staged.read().select(*star.FACT_COLUMNS)
 
     @cached_property

@@ -119,22 +119,24 @@ def receivables(spark: SparkSession, root: str, settings: Settings = DEFAULT) ->
     return publish_gold(run, df, "receivables")
 
 
+VIEW_BUILDERS = {
+    "monthly_revenue": lambda run: marts.monthly_revenue(run.fact, run.calendar, run.settings.peak_months),
+    "brand_ranking": lambda run: marts.brand_ranking(run.fact),
+    "category_margin": lambda run: marts.category_margin(run.fact),
+    "at_risk_customers": lambda run: marts.at_risk_customers(run.dim_customer, run.settings.idle_days),
+    "launch_effect": lambda run: marts.launch_effect(run.fact, run.dim_product, run.settings.launch_window_days),
+    "stockout_by_brand": lambda run: marts.stockout_by_brand(run.stock, run.products),
+}
+
+
 def _views(run: Run) -> dict[str, DataFrame]:
-    s = run.settings
-    return {
-        "monthly_revenue": marts.monthly_revenue(run.fact, run.calendar, s.peak_months),
-        "brand_ranking": marts.brand_ranking(run.fact),
-        "category_margin": marts.category_margin(run.fact),
-        "at_risk_customers": marts.at_risk_customers(run.dim_customer, s.idle_days),
-        "launch_effect": marts.launch_effect(run.fact, run.dim_product, s.launch_window_days),
-        "stockout_by_brand": marts.stockout_by_brand(run.stock, run.products),
-    }
+    return {name: build(run) for name, build in VIEW_BUILDERS.items()}
 
 
 def _view_job(name: str, doc: str):
     def job(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
         run = Run(spark, root, settings)
-        return publish_view(run, _views(run)[name], name)
+        return publish_view(run, VIEW_BUILDERS[name](run), name)
 
     job.__name__ = name
     job.__doc__ = doc
