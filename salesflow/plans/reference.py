@@ -11,7 +11,8 @@ from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
 
-# Query name -> (statement file, whether it reads the sales fact).
+# Query name -> (statement file, whether it reads the sales fact; "customers"
+# when it reads only the cleaned customers defined there).
 REFERENCE = {
     "nightly_sales_refresh": ("fact_sales.sql", True),
     "gross_and_net_revenue": ("gross_and_net_revenue.sql", True),
@@ -22,12 +23,21 @@ REFERENCE = {
     "visit_features": ("visit_features.sql", False),
     "opportunity_features": ("opportunity_features.sql", False),
     "dim_seller": ("dim_seller.sql", False),
+    "category_margin": ("category_margin.sql", True),
+    "stockout_by_brand": ("stockout_by_brand.sql", False),
+    "receivables": ("receivables.sql", False),
+    "dim_customer": ("dim_customer.sql", "customers"),
 }
 
 
 def reference_sql(name: str) -> str:
     file, uses_fact = REFERENCE[name]
     body = (SQL_DIR / file).read_text()
+    if uses_fact == "customers":
+        # Continues the customer definitions of the fact statement with more CTEs.
+        prefix = (SQL_DIR / "sales_fact.sql").read_text()
+        head = prefix[: prefix.index(",\norders AS (")]
+        return head + "\n" + body
     if uses_fact:
         return (SQL_DIR / "sales_fact.sql").read_text() + "\n" + body
     return body

@@ -8,7 +8,7 @@ WITH cust_typed AS (
            array_to_string(list_transform(
                string_split(regexp_replace(trim(customer_name), ' +', ' ', 'g'), ' '),
                lambda w: upper(substring(w, 1, 1)) || lower(substring(w, 2))), ' ') AS customer_name,
-           segment, city,
+           segment, city, state,
            COALESCE(CASE WHEN regexp_matches(registered_on, '^\d{4}-\d{2}-\d{2}$')
                          THEN try_strptime(registered_on, '%Y-%m-%d')::DATE END,
                     CASE WHEN regexp_matches(registered_on, '^\d{2}/\d{2}/\d{4}$')
