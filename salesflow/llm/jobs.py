@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.llm import fingerprints, huffman, packing, pieces, private_data
+from salesflow.llm import content, fingerprints, graphs, huffman, packing, pieces, private_data, quality
 from salesflow.llm.storage import work_folder, written
 from salesflow.llm.tokens import token_ids
 
@@ -73,3 +73,28 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(private_data.listed(F.filter("found", lambda s: s["kind"].isin(*basic))).cast("binary"), 256).alias("base_sha256"),
         private_data.listed(F.col("found")).alias("spans"),
     )
+
+
+#: Texts that score less are rejected.
+LEAST_QUALITY = 0.3
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Score all documents with a model that has seen four fifths of the labels."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs, labels = documents(spark, root), spark.read.parquet(f"{root}/labels.parquet")
+    model = quality.fit_quality(docs, labels.where(~held_out))
+    return quality.with_quality(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= LEAST_QUALITY).cast("int").alias("predicted")
+    )
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of all pages."""
+    pages = spark.read.parquet(f"{root}/pages.parquet").select("page_id", "url", "html")
+    return content.with_main_text(pages).select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    return graphs.nearest(spark.read.parquet(f"{root}/embeddings.parquet"), F.col("vec_id") % 20 == 0)
