@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.llm import content, fingerprints, graphs, huffman, packing, pieces, private_data, quality
+from salesflow.llm import content, fingerprints, graphs, huffman, near_documents, packing, pieces, private_data, quality
 from salesflow.llm.storage import work_folder, written
 from salesflow.llm.tokens import token_ids
 
@@ -98,3 +98,8 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one."""
     return graphs.nearest(spark.read.parquet(f"{root}/embeddings.parquet"), F.col("vec_id") % 20 == 0)
+
+
+def near_document_classes(spark: SparkSession, root: str) -> DataFrame:
+    """Classes and links of all documents that share most of their shingles."""
+    return near_documents.near_documents(documents(spark, root))
