@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.llm import content, fingerprints, graphs, huffman, near_documents, packing, pieces, private_data, quality
+from salesflow.llm import content, fingerprints, graphs, huffman, lines, near_documents, packing, pieces, private_data, quality
 from salesflow.llm.storage import work_folder, written
 from salesflow.llm.tokens import token_ids
 
@@ -103,3 +103,9 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def near_document_classes(spark: SparkSession, root: str) -> DataFrame:
     """Classes and links of all documents that share most of their shingles."""
     return near_documents.near_documents(documents(spark, root))
+
+
+def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """All documents without the lines that another one, or an earlier place, already has."""
+    kept = lines.without_repeated_lines(documents(spark, root))
+    return kept.select("doc_id", "lines_removed", "text")
