@@ -127,6 +127,13 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["id", "n"])
 
 
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch with about BLOCK_IDS ids each, so that work arrays stay small."""
+    group = np.cumsum([len(x) // 2 if x else 0 for x in batch.column("ids").to_pylist()]) // BLOCK_IDS
+    cuts = [0, *np.flatnonzero(np.diff(group)) + 1, batch.num_rows]
+    return (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if b > a)
+
+
 def global_lengths(encoded: DataFrame, max_bits: int = MAX_BITS) -> np.ndarray:
     """Code lengths from the counts of all ids; the driver gets one row for each id in use."""
     parts = encoded.select("ids").mapInArrow(_counted, "id long, n long")
@@ -150,7 +157,7 @@ def write_ids(encoded: DataFrame, path: str, max_bits: int = MAX_BITS) -> None:
 
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         code = Code(lengths)
-        for batch in batches:
+        for batch in (some for whole in batches for some in _slices(whole)):
             packed = [x or b"" for x in batch.column("ids").to_pylist()]
             counts = np.array([len(x) // 2 for x in packed], np.int64)
             bits, starts, marks = code.encode(np.frombuffer(b"".join(packed), "<u2"), counts)
