@@ -83,12 +83,15 @@ class Run:
 
     @cached_property
     def fact(self) -> DataFrame:
-        """The fact written once for this run.
+        """The fact for jobs that read it once: planned from the sources, pruned to their columns."""
+        return self.fact_plan.select(*star.FACT_COLUMNS)
 
-        Jobs read the fact several times; storing it once keeps the joins
-        from running again for each use and cuts the lineage. The published
-        fact (see the nightly refresh) is the one partitioned by year and
-        month; this working copy skips partitioning to avoid small files.
+    @cached_property
+    def stored_fact(self) -> DataFrame:
+        """The fact written once for this run, for jobs that read it many times.
+
+        The published fact (see the nightly refresh) is the one partitioned by
+        year and month; this working copy skips partitioning to avoid small files.
         """
         staged = stage(self.lake, self.fact_plan, "work", "fact_sales", self.run_id)
         return staged.read().select(*star.FACT_COLUMNS)

@@ -15,14 +15,14 @@ from salesflow.sources.lake import register, stage
 
 def features_at(run: Run, cutoff: dt.date) -> DataFrame:
     return ft.customer_features(
-        run.fact, run.opportunities, run.visits, run.products, cutoff, run.settings
+        run.stored_fact, run.opportunities, run.visits, run.products, cutoff, run.settings
     )
 
 
 def training_frame(run: Run) -> DataFrame:
     """Features at the training cutoff with the 7-day purchase label."""
     s = run.settings
-    return ft.training_set(features_at(run, s.train_cutoff), run.fact, s.train_cutoff, s.horizon_days)
+    return ft.training_set(features_at(run, s.train_cutoff), run.stored_fact, s.train_cutoff, s.horizon_days)
 
 
 def rfm_features(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:

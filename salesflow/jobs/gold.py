@@ -44,7 +44,7 @@ def publish_view(run: Run, df: DataFrame, name: str) -> DataFrame:
     spark = run.spark
     docs = column_docs(df.columns)
     cols = ", ".join(
-        f"`{c}` COMMENT '{docs.get(c, c).replace(chr(39), '')}'" for c in df.columns
+        f"`{c}`" + (f" COMMENT '{docs[c].replace(chr(39), '')}'" if docs.get(c) else "") for c in df.columns
     )
     view = run.lake.table_name("gold", name)
     source = run.lake.table_name("gold", f"{name}_data")
@@ -213,7 +213,7 @@ def _assertions(run: Run, fact: DataFrame, product_month_df: DataFrame) -> DataF
 def gold_assertions(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Every gold consistency check in one report; raises after reporting a failure."""
     run = Run(spark, root, settings)
-    fact = run.fact
+    fact = run.stored_fact
     pm = marts.product_month(fact, run.dim_product, marts.abc_classes(fact, "sku", settings.abc_cuts))
     checks = _assertions(run, fact, pm)
     report = run.spark.createDataFrame(checks.collect(), checks.schema)

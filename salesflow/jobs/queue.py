@@ -38,7 +38,7 @@ def queue_frame(run: Run, scores: DataFrame | None = None) -> DataFrame:
         ranked(run, scores),
         run.dim_customer,
         features_at(run, s.score_cutoff),
-        run.fact.select(*FACT_COLUMNS),
+        run.stored_fact.select(*FACT_COLUMNS),
         run.dim_product,
         run.stock,
         s.score_cutoff,
@@ -50,13 +50,20 @@ def publish_queue(run: Run, scores: DataFrame | None = None) -> DataFrame:
     """Build, check and replace the queue table; raises after a failed check."""
     q = queue_frame(run, scores)
     staged = stage(run.lake, cq.suggestion_text(q), "gold", "call_queue", run.run_id)
-    written = staged.read()
-    report = queue_checks(written, run.settings.queue_size)
-    report = run.spark.createDataFrame(report.collect(), report.schema)
-    enforce(report)
+    checked(run, staged.read(), scores)
     return register(staged, "The weekly call queue with reasons and suggestions").select(*q.columns)
 
 
+def checked(run: Run, queue: DataFrame, scores: DataFrame | None = None) -> DataFrame:
+    """The stored check report of a queue; raises after storing it when a check fails.
+
+    A queue holds its full size, or every eligible customer if there are fewer.
+    """
+    size = min(run.settings.queue_size, eligible(run, scores).count())
+    report = stage(run.lake, queue_checks(queue, size), "gold", "call_queue_checks", run.run_id).read()
+    return enforce(report)
+
+
 def eligible_customers(spark: SparkSession, root: str, scores: DataFrame | None = None,
                        settings: Settings = DEFAULT) -> DataFrame:
     """Scored customers with one current, known seller."""
@@ -86,10 +93,7 @@ def check_queue(spark: SparkSession, root: str, scores: DataFrame | None = None,
     """The queue checks; raises after reporting a failure."""
     run = Run(spark, root, settings)
     q = stage(run.lake, queue_frame(run, scores), "gold", "call_queue_candidate", run.run_id).read()
-    report = queue_checks(q, settings.queue_size)
-    report = spark.createDataFrame(report.collect(), report.schema)
-    enforce(report)
-    return report
+    return checked(run, q, scores)
 
 
 def seller_priorities(spark: SparkSession, root: str, scores: DataFrame | None = None,
@@ -119,7 +123,7 @@ def suggest_products(spark: SparkSession, root: str, scores: DataFrame | None =
     run = Run(spark, root, settings)
     q = ranked(run, scores)
     return cq.suggest_products(
-        q, run.fact, run.dim_product, run.stock, settings.score_cutoff, settings.idle_days,
+        q, run.stored_fact, run.dim_product, run.stock, settings.score_cutoff, settings.idle_days,
         settings.max_suggestions,
     )
 

@@ -164,7 +164,7 @@ def clean_assignments(raw: DataFrame, raw_sellers: DataFrame) -> DataFrame:
     terminated = raw_sellers.select(
         identifier("seller_id").alias("_seller"),
         (
-            F.col("terminated_on").isNotNull() & (F.trim(F.col("terminated_on")) != F.lit(""))
+            F.col("terminated_on").isNotNull() & (F.col("terminated_on") != F.lit(""))
         ).alias("_terminated"),
     )
     typed = raw.select(

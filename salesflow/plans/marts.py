@@ -51,16 +51,16 @@ def seller_month(fact: DataFrame, sellers: DataFrame) -> DataFrame:
 
 
 def seller_month_reach_approx(
-    fact: DataFrame, sellers: DataFrame, relative_error: float = 0.01
+    fact: DataFrame, sellers: DataFrame, sketch_bits: int = 14
 ) -> DataFrame:
-    """Approximate distinct customers per seller and month (HyperLogLog++).
+    """Approximate distinct customers per seller and month (HyperLogLog).
 
-    Groups are exact; only the distinct count is estimated. Small counts
-    are exact because the sketch stores them sparsely.
+    Groups are exact; only the distinct count is estimated. Up to a few
+    hundred customers the sketch holds them as a list, so small counts are exact.
     """
     s = sellers.select("seller_id")
     per = fact.groupBy("seller_id", "year", "month").agg(
-        F.approx_count_distinct("customer_id", relative_error).alias("customers_approx")
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", sketch_bits)).alias("customers_approx")
     )
     return per.join(s, "seller_id", "inner").select(
         "seller_id", "year", "month", F.col("customers_approx").cast("bigint")
@@ -280,7 +280,7 @@ def stockout_by_brand(stock: DataFrame, products: DataFrame) -> DataFrame:
         "brand",
         F.col("snapshots").cast("bigint"),
         F.col("stockout_snapshots").cast("bigint"),
-        ratio(F.col("stockout_snapshots").cast("decimal(20,0)"), F.col("snapshots").cast("decimal(20,0)"), 4).alias(
+        ratio("stockout_snapshots", "snapshots", 4).alias(
             "stockout_share"
         ),
         F.round("_mean", 1).alias("mean_balance"),

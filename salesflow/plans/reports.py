@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesflow.functions.measures import ratio
 from salesflow.operators.ranking import with_global_position
 
 
@@ -47,8 +48,8 @@ def sales_measures(
         F.col("revenue").cast("decimal(18,2)"),
         F.col("margin").cast("decimal(18,2)"),
         F.col("orders").cast("bigint"),
-        F.try_divide(F.col("revenue"), F.col("orders")).cast("double").alias("avg_ticket"),
-        F.try_divide(F.col("margin"), F.col("revenue")).cast("double").alias("margin_ratio"),
+        ratio("revenue", "orders").alias("avg_ticket"),
+        ratio("margin", "revenue").alias("margin_ratio"),
     )
 
 

@@ -66,7 +66,7 @@ def run_outcome_stream(
     checkpoint: str,
     recorded_by: str = "outcome-stream",
     settings: Settings = DEFAULT,
-    files_per_batch: int = 1,
+    files_per_batch: int = 64,
     pattern: str = "*.parquet",
 ) -> DataFrame:
     """Process every file available in ``source`` and return the latest outcomes."""
@@ -105,6 +105,8 @@ def outcome_stream_latest(spark: SparkSession, root: str, settings: Settings = D
     tag = hashlib.sha256(root.encode()).hexdigest()[:12]
     folder = f"{lake.root}/stream/call_outcomes/source={tag}"
     checkpoint = f"{checkpoint_dir(spark)}/streams/call_outcomes/source={tag}"
-    return run_outcome_stream(
-        spark, root, folder, checkpoint, settings=settings, pattern="call_submissions*.parquet"
-    )
+    table = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/call_submissions.parquet")
+    fs = table.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(table).isDirectory():
+        return run_outcome_stream(spark, table.toString(), folder, checkpoint, settings=settings)
+    return run_outcome_stream(spark, root, folder, checkpoint, settings=settings, pattern="call_submissions.parquet")

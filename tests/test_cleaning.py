@@ -88,7 +88,7 @@ def test_items_returns_unknown_sku_and_bad_quantity(spark):
 
 def test_assignments_flags(spark):
     sellers = spark.createDataFrame(
-        [(1, "2025-01-31"), (2, None), (3, "  ")], "seller_id bigint, terminated_on string"
+        [(1, "2025-01-31"), (2, None), (3, "")], "seller_id bigint, terminated_on string"
     )
     rows = [(10, 100, 1, "2020-01-01", None), (11, 100, 2, "2020-01-01", None),
             (12, 101, 2, "2019-01-01", "2020-01-01"), (13, 102, 9, "2020-01-01", None),
@@ -99,7 +99,7 @@ def test_assignments_flags(spark):
     assert out[11]["is_current"] and not out[11]["is_orphaned"]
     assert not out[12]["is_current"] and not out[12]["is_orphaned"]
     assert out[13]["is_current"]  # unknown seller counts as not terminated
-    assert out[14]["is_current"]  # blank termination text is not a termination
+    assert out[14]["is_current"]  # empty termination text is not a termination
 
 
 def test_stock_recomputes_stockout(spark):

@@ -4,10 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
+from salesflow.functions.measures import ratio
+from salesflow.jobs import outcomes as jobs
 from salesflow.plans import outcomes as oc
 from salesflow.plans import queue as cq
+from salesflow.plans.quality import QualityError, check_queue, enforce
+from salesflow.sources.lake import Lake
 
 SUBMISSION = "customer_id string, seller_name string, status string, comment string, as_of string, submitted_at timestamp"
 
@@ -71,3 +76,43 @@ def test_latest_outcome_and_conversion(spark):
     assert (conv["calls"], conv["sales"], conv["conversion"]) == (1, 1, 1.0)
     empty = oc.call_conversion(log.limit(0)).first()
     assert (empty["calls"], empty["sales"], empty["conversion"]) == (0, 0, None)
+
+
+def test_large_customer_ids_stay_exact(spark):
+    t = dt.datetime(2026, 8, 3, 12, 0)
+    # Made-up submissions for the test.
+    rows = [(str(2**53 + 1), "Ana", "sold", "", "2026-08-03", t), ("1.5", "Ana", "sold", "", "2026-08-03", t),
+            ("99999999999999999999", "Ana", "sold", "", "2026-08-03", t)]
+    accepted, rejected = oc.record_outcomes(spark.createDataFrame(rows, SUBMISSION), "tester")
+    assert [r["customer_id"] for r in accepted.collect()] == [2**53 + 1]
+    assert rejected.count() == 2
+
+
+def test_new_delivery_under_an_old_name_is_appended_once(spark, tmp_path):
+    t = dt.datetime(2026, 8, 3, 12, 0)
+    lake = Lake(spark, str(tmp_path / "lake"), "delivery_")
+    path = str(tmp_path / "in")
+    # Made-up submissions for the test; the last delivery holds only a rejected row.
+    for ids in (["1"], ["2", "3", "x"], ["y"]):
+        spark.createDataFrame([(i, "Ana", "sold", "", "2026-08-03", t) for i in ids], SUBMISSION).coalesce(1).write.mode("overwrite").parquet(path)
+        for _ in range(2):  # the second time is a replay
+            batch = spark.read.parquet(path)
+            jobs.append_batch(lake, batch, jobs.batch_id_of(batch), "tester")
+    log, rejects = lake.table("gold", jobs.LOG), lake.table("gold", jobs.QUARANTINE)
+    assert sorted(r["customer_id"] for r in log.collect()) == [1, 2, 3]
+    assert sorted(r["customer_id"] for r in rejects.collect()) == ["x", "y"]
+
+
+def test_queue_check_finds_blank_reason_and_score_out_of_range(spark):
+    queue = spark.createDataFrame([(1, "due", 0.4), (2, " ", 1.2)], "customer_id bigint, reason string, score double")
+    report = {r["check_name"]: r["passed"] for r in check_queue(queue, 2).collect()}
+    assert report == {"row_count": True, "blank_reason": False, "score_out_of_range": False}
+    with pytest.raises(QualityError, match="blank_reason, score_out_of_range"):
+        enforce(check_queue(queue, 2))
+
+
+def test_ratio_is_rounded_once(spark):
+    row = spark.createDataFrame([("1751549.62", "1000000.00")], "n string, d string").select(
+        F.sum(F.col("n").cast("decimal(18,2)")).alias("n"), F.sum(F.col("d").cast("decimal(18,2)")).alias("d")
+    ).select(ratio("n", "d", 4).alias("rounded"), ratio("n", "d").alias("full"), ratio("n", F.lit(0), 4).alias("none")).first()
+    assert (row["rounded"], row["full"], row["none"]) == (1.7515, 1.75154962, None)
