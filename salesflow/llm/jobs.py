@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from salesflow.llm import content, fingerprints, graphs, huffman, lines, near_documents, packing, pieces, private_data, quality
 from salesflow.llm.storage import work_folder, written
-from salesflow.llm.tokens import token_ids
+from salesflow.llm.tokens import encoder, token_ids
 
 END_ID = 1
 
@@ -42,8 +42,7 @@ def piece_corpus(spark: SparkSession, root: str) -> DataFrame:
 
 def packed_corpus(spark: SparkSession, root: str) -> DataFrame:
     """Pack all documents into sequences of at most 2048 ids."""
-    docs = documents(spark, root).select("doc_id", token_ids("text", END_ID).alias("ids"))
-    return packing.pack_documents(docs).select(
+    return packing.pack_documents(documents(spark, root), encoder(END_ID)).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
         "sequence_id", "offset", "sequence_tokens", "step",
     )

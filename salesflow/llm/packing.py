@@ -10,7 +10,7 @@ sequences are dealt to training steps of even length.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -114,11 +114,13 @@ def steps(lengths: Sequence[int], step_tokens: int) -> list[int]:
 
 
 def pack_documents(
-    docs: DataFrame, sizes: Sequence[int] = SIZES, buffer_tokens: int = 1 << 22, step_tokens: int = 1 << 19
+    docs: DataFrame, encode: Callable[[str | None], bytes], sizes: Sequence[int] = SIZES,
+    buffer_tokens: int = 1 << 22, step_tokens: int = 1 << 19,
 ) -> DataFrame:
-    """Pack rows (doc_id, ids) into sequences; one row for each piece of a document.
+    """Pack rows (doc_id, text) into sequences; one row for each piece of a document.
 
-    ``ids`` are packed little-endian 32-bit integers. A task packs about
+    ``encode`` turns a text into packed little-endian 32-bit ids. It runs in the task
+    that packs them, so ids never travel between workers. A task packs about
     ``buffer_tokens`` ids at a time and no document moves between tasks, so
     nothing is shuffled and memory stays bounded. Sequence and step ids are unique
     over all tasks. Documents without ids give no row; repeated rows are packed
@@ -153,9 +155,9 @@ def pack_documents(
             )
 
         for batch in batches:
-            for key, ids in zip(batch.column("doc_id").to_pylist(), batch.column("ids").to_pylist()):
-                keys.append(key)
-                texts.append(ids or b"")
+            for key, text in zip(batch.column("doc_id"), batch.column("text")):
+                keys.append(key.as_py())
+                texts.append(encode(text.as_py()))
                 size += len(texts[-1]) // 4
                 if size >= buffer_tokens:
                     yield flush()
@@ -163,4 +165,4 @@ def pack_documents(
         if texts:
             yield flush()
 
-    return docs.select("doc_id", "ids").mapInArrow(packed, PIECES)
+    return docs.select("doc_id", "text").mapInArrow(packed, PIECES)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -83,20 +84,31 @@ def encode_text(text: str | None, path: str, dtype: str = "<u4") -> bytes:
     return b"".join(map(words.__getitem__, text.split()))
 
 
-def token_ids(
-    text: Column | str, end_id: int | None = None, folder: str | None = None,
-    name: str = WORD_BPE, dtype: str = "<u4",
-) -> Column:
-    """Column of packed little-endian ids of ``text``, with ``end_id`` appended.
+def encoder(
+    end_id: int | None = None, folder: str | None = None, name: str = WORD_BPE, dtype: str = "<u4"
+) -> Callable[[str | None], bytes]:
+    """A function for use in tasks: text to its packed little-endian ids, with ``end_id`` appended.
 
     Missing and empty texts give the end id alone. ``dtype`` may be ``<u2`` for
     vocabularies of up to 65,536 ids.
     """
     end = b"" if end_id is None else np.array([end_id], dtype).tobytes()
 
+    def encode(text: str | None) -> bytes:
+        return encode_text(text, tokenizer_file(name, folder), dtype) + end
+
+    return encode
+
+
+def token_ids(
+    text: Column | str, end_id: int | None = None, folder: str | None = None,
+    name: str = WORD_BPE, dtype: str = "<u4",
+) -> Column:
+    """Column of packed ids of ``text``, as ``encoder`` gives them."""
+    encode = encoder(end_id, folder, name, dtype)
+
     @F.arrow_udf("binary")
-    def encode(texts: pa.Array) -> pa.Array:
-        path = tokenizer_file(name, folder)
-        return pa.array([encode_text(t, path, dtype) + end for t in texts.to_pylist()], pa.binary())
+    def ids(texts: pa.Array) -> pa.Array:
+        return pa.array([encode(t) for t in texts.to_pylist()], pa.binary())
 
-    return encode(text)
+    return ids(text)
