@@ -27,6 +27,20 @@ REFERENCE = {
     "stockout_by_brand": ("stockout_by_brand.sql", False),
     "receivables": ("receivables.sql", False),
     "dim_customer": ("dim_customer.sql", "customers"),
+    "dim_product": ("dim_product.sql", False),
+    "seller_month": ("seller_month.sql", True),
+    "product_month": ("product_month.sql", True),
+    "monthly_revenue": ("monthly_revenue.sql", True),
+    "brand_ranking": ("brand_ranking.sql", True),
+    "abc_classes": ("abc_classes.sql", True),
+    "launch_effect": ("launch_effect.sql", True),
+    "sales_measures": ("sales_measures.sql", True),
+    "ranked_breakdown": ("ranked_breakdown.sql", True),
+    "preferred_brand": ("preferred_brand.sql", True),
+    "rfm_features": ("rfm_features.sql", True),
+    "rhythm_features": ("rhythm_features.sql", True),
+    "mix_features": ("mix_features.sql", True),
+    "launch_buyer_flag": ("launch_buyer_flag.sql", True),
 }
 
 
