@@ -13,9 +13,9 @@ from salesflow.config import DEFAULT, Settings
 from salesflow.jobs.context import Run
 from salesflow.plans import marts, reports
 from salesflow.plans.docs import TABLE_DOCS, column_docs
-from salesflow.plans.quality import documentation_coverage, enforce, gold_assertions as assertions
+from salesflow.plans.quality import documentation_coverage, enforce, gold_assertions as assertions, undocumented
 from salesflow.plans.star import FACT_COLUMNS
-from salesflow.sources.lake import Staged, register, stage
+from salesflow.sources.lake import Lake, Staged, register, stage
 
 
 def publish_gold(run: Run, df: DataFrame, name: str, partition_by=()) -> DataFrame:
@@ -48,7 +48,7 @@ def publish_view(run: Run, df: DataFrame, name: str) -> DataFrame:
     )
     view = run.lake.table_name("gold", name)
     source = run.lake.table_name("gold", f"{name}_data")
-    comment = TABLE_DOCS.get(name, name).replace("'", "")
+    comment = TABLE_DOCS.get(name, "").replace("'", "")
     spark.sql(
         f"CREATE OR REPLACE VIEW {view} ({cols}) COMMENT '{comment}' AS "
         f"SELECT {', '.join('`' + c + '`' for c in df.columns)} FROM {source}"
@@ -252,41 +252,43 @@ def publish_star(run: Run) -> dict[str, DataFrame]:
     return published
 
 
-def documentation_audit(run: Run, objects: list[str]) -> DataFrame:
-    """Coverage of table and column descriptions over published objects.
+def documentation_audit(lake: Lake, objects: list[str]) -> DataFrame:
+    """Coverage of column descriptions over published objects; raises if any description is missing.
 
-    Reads catalog metadata only (one row per column), not table data.
+    The error names each object and column without one. Only catalog metadata is
+    read (one row per column), not table data.
     """
-    spark = run.spark
-    rows = []
+    spark = lake.spark
+    tables, rows = [], []
     for name in objects:
-        full = run.lake.table_name("gold", name)
-        for c in spark.catalog.listColumns(full):
-            rows.append((name, c.name, c.description))
-    cols = spark.createDataFrame(rows, "object_name string, column_name string, description string")
-    return documentation_coverage(cols)
+        full = lake.table_name("gold", name)
+        tables.append((name, spark.catalog.getTable(full).description))
+        rows += [(name, c.name, c.description) for c in spark.catalog.listColumns(full)]
+    columns = spark.createDataFrame(rows, "object_name string, column_name string, description string")
+    missing = undocumented(spark.createDataFrame(tables, "object_name string, description string"), columns)
+    names = sorted(".".join(filter(None, r)) for r in missing.collect())
+    if names:
+        raise RuntimeError("without description: " + ", ".join(names))
+    return documentation_coverage(columns)
 
 
 def business_views_publish(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
-    """Publish the six views and the fact with descriptions, then audit them."""
+    """Publish the six views, the fact and the marts with descriptions, then audit them."""
     run = Run(spark, root, settings)
     fact_staged = stage_gold(run, run.fact_plan, "fact_sales", ("year", "month"))
     register_gold(fact_staged, list(FACT_COLUMNS))
+    fact = fact_staged.read().select(*FACT_COLUMNS)
+    tables = {
+        "seller_month": marts.seller_month(fact, run.dim_seller),
+        "product_month": marts.product_month(fact, run.dim_product, marts.abc_classes(fact, "sku", settings.abc_cuts)),
+        "receivables": marts.receivables(run.payments, run.orders, settings.received_payment_statuses),
+    }
+    for name, df in tables.items():
+        publish_gold(run, df, name)
     views = _views(run)
     for name, df in views.items():
         publish_view(run, df, name)
-    objects = list(views) + ["fact_sales"]
-    report = documentation_audit(run, objects)
-    missing = [
-        r["object_name"] for r in report.where(F.col("coverage") < 1).select("object_name").collect()
-    ]
-    for name in objects:
-        meta = spark.catalog.getTable(run.lake.table_name("gold", name))
-        if not (meta.description or "").strip():
-            missing.append(name)
-    if missing:
-        raise RuntimeError("undocumented objects: " + ", ".join(sorted(set(missing))))
-    return report
+    return documentation_audit(run.lake, [*views, *tables, "fact_sales"])
 
 
 def nightly_sales_refresh(spark: SparkSession, landing_root: str, settings: Settings = DEFAULT) -> DataFrame:

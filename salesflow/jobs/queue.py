@@ -167,7 +167,3 @@ def at_risk(run: Run) -> DataFrame:
     from salesflow.plans.marts import at_risk_customers
 
     return at_risk_customers(run.dim_customer, run.settings.idle_days)
-
-
-def keep_ids(df: DataFrame, ids: DataFrame) -> DataFrame:
-    return df.join(F.broadcast(ids.select("customer_id")), "customer_id", "left_semi")
