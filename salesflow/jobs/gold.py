@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from salesflow.config import DEFAULT, Settings
 from salesflow.jobs.context import Run
 from salesflow.plans import marts, reports
+from salesflow.plans.clean import clean_sellers
 from salesflow.plans.docs import TABLE_DOCS, column_docs
 from salesflow.plans.quality import documentation_coverage, enforce, gold_assertions as assertions, undocumented
 from salesflow.plans.star import FACT_COLUMNS
@@ -119,6 +120,19 @@ def receivables(spark: SparkSession, root: str, settings: Settings = DEFAULT) ->
     return publish_gold(run, df, "receivables")
 
 
+def receivables_aging(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Open and defaulted payments by days past due at the end of the business calendar."""
+    run = Run(spark, root, settings)
+    return marts.receivables_aging(run.payments, run.orders, settings.calendar_end)
+
+
+def seller_month_targets(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Revenue beside the monthly target, for sellers of open and of planned territories."""
+    run = Run(spark, root, settings)
+    planned = clean_sellers(run.raw.read("crm_new_sellers"))
+    return marts.seller_month_targets(run.fact, run.sellers.unionByName(planned))
+
+
 VIEW_BUILDERS = {
     "monthly_revenue": lambda run: marts.monthly_revenue(run.fact, run.calendar, run.settings.peak_months),
     "brand_ranking": lambda run: marts.brand_ranking(run.fact),

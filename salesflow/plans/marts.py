@@ -8,6 +8,7 @@ aggregate.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,9 @@ from pyspark.sql import functions as F
 from salesflow.functions.measures import MONEY, count_where, money_ratio, money_round, ratio
 from salesflow.operators.ranking import with_running_total
 
+#: Days past due, from payments not due yet to those over 90 days late.
+AGE_BUCKETS = ("not_due", "1_30", "31_60", "61_90", "over_90")
+
 
 def _order_grain(fact: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Revenue and margin per order within ``keys`` (an order has one customer and date)."""
@@ -149,6 +153,54 @@ def receivables(payments: DataFrame, orders: DataFrame, received: Sequence[str])
     )
 
 
+def receivables_aging(payments: DataFrame, orders: DataFrame, cutoff: dt.date) -> DataFrame:
+    """Open and defaulted amounts by days past due at ``cutoff``; every bucket has a row."""
+    o = orders.where(~F.col("is_cancelled")).select("order_id")
+    unpaid = payments.where(F.col("due_on").isNotNull() & F.col("status").isin("open", "defaulted"))
+    days = F.datediff(F.lit(cutoff), "due_on")
+    bucket = F.when(days <= 0, "not_due").when(days <= 30, "1_30").when(days <= 60, "31_60").when(days <= 90, "61_90")
+    by_age = unpaid.join(o, "order_id", "left_semi").groupBy(bucket.otherwise("over_90").alias("bucket")).agg(*[
+        total.alias(f"{status}_{what}")
+        for status in ("open", "defaulted")
+        for what, total in (
+            ("payments", count_where(F.col("status") == status)),
+            ("amount", F.sum(F.when(F.col("status") == status, F.col("amount")))),
+        )
+    ])
+    every = payments.sparkSession.createDataFrame([(b,) for b in AGE_BUCKETS], "bucket string")
+    return every.join(by_age, "bucket", "left").select("bucket", *[
+        F.coalesce(F.col(c), F.lit(0)).cast("bigint" if c.endswith("payments") else MONEY).alias(c)
+        for c in ("open_payments", "open_amount", "defaulted_payments", "defaulted_amount")
+    ])
+
+
+def seller_month_targets(fact: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Revenue beside the target for each seller and month of employment, months without sales included.
+
+    The months run from the first to the last order date of ``fact``. A month with
+    sales outside a seller's employment has a row too.
+    """
+    span = fact.agg(F.trunc(F.min("order_date"), "month").alias("_from"), F.trunc(F.max("order_date"), "month").alias("_to"))
+    months = F.explode(F.sequence("_from", "_to", F.expr("interval 1 month"))).alias("_month")
+    employed = (F.col("hired_on").isNull() | (F.col("hired_on") <= F.last_day("_month"))) & (
+        F.col("terminated_on").isNull() | (F.col("terminated_on") >= F.col("_month"))
+    )
+    worked = (
+        sellers.crossJoin(F.broadcast(span)).select("seller_id", "hired_on", "terminated_on", months).where(employed)
+        .select("seller_id", F.year("_month").alias("year"), F.month("_month").alias("month")).distinct()
+    )
+    sold = fact.groupBy("seller_id", "year", "month").agg(F.sum("revenue").alias("_rev"), F.count(F.lit(1)).alias("_rows"))
+    revenue = F.coalesce("_rev", F.lit(0)).cast(MONEY)
+    return (
+        worked.join(sold, ["seller_id", "year", "month"], "full")
+        .join(sellers.select("seller_id", "seller_name", "region", "monthly_target"), "seller_id")
+        .select(
+            "seller_id", "seller_name", "region", "year", "month", revenue.alias("revenue"), "monthly_target",
+            ratio(revenue, "monthly_target", 4).alias("attainment"), F.col("_rows").isNull().alias("no_sales"),
+        )
+    )
+
+
 def monthly_revenue(fact: DataFrame, calendar: DataFrame, peak_months: Sequence[int]) -> DataFrame:
     """Per month: peak flag, revenue, margin, margin ratio, orders, average ticket."""
     orders = _order_grain(fact, ["year", "month"])

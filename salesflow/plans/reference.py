@@ -26,6 +26,8 @@ REFERENCE = {
     "category_margin": ("category_margin.sql", True),
     "stockout_by_brand": ("stockout_by_brand.sql", False),
     "receivables": ("receivables.sql", False),
+    "receivables_aging": ("receivables_aging.sql", False),
+    "seller_month_targets": ("seller_month_targets.sql", True),
     "dim_customer": ("dim_customer.sql", "customers"),
     "dim_product": ("dim_product.sql", False),
     "seller_month": ("seller_month.sql", True),
