@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 #: Elements whose text is never shown as text of the page.
 UNSEEN = {"script", "style", "noscript", "template", "head", "title", "svg", "iframe", "object", "textarea", "select", "button"}
 #: Elements that never hold an article.
-FRAME = {"nav", "footer", "aside", "form", "dialog", "menu"}
+FRAME = {"nav", "footer", "aside", "dialog", "menu"}
 #: Words in class, id or role: of page frames, and of parts that stay apart even around an article.
 FRAME_WORDS = set(
     "ad ads adbox advert advertisement advertising sponsor sponsored promo banner nav navbar navigation menu breadcrumb "
@@ -31,8 +31,12 @@ APART_WORDS = set("comment comments reply replies respond disqus complementary c
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _WORDS = re.compile("[a-z]+")
+#: Names of what stands beside an element, such as with-sidebar.
+_BESIDE = re.compile(r"\b(?:with|without|has|no)[-_][a-z_-]+")
 
-FRAMED, OPEN, ARTICLE, APART = -1, 0, 1, -2
+FRAMED, OPEN, ARTICLE, APART, FORM = -1, 0, 1, -2, -3
+#: What surroundings add to the cost of a block: long texts and ties can outweigh each.
+HINTS = {FRAMED: -3, APART: -5, OPEN: 0, ARTICLE: 2, FORM: -1}
 
 
 class Blocks(HTMLParser):
@@ -68,13 +72,15 @@ class Blocks(HTMLParser):
         elif tag in FRAME:
             around = APART
         elif tag not in ("html", "body") and around != APART:
-            words = {w for k, v in attrs if k in ("class", "id", "role") and v for w in _WORDS.findall(v.lower())}
+            words = {w for k, v in attrs if k in ("class", "id", "role") and v for w in _WORDS.findall(_BESIDE.sub("", v.lower()))}
             if words & APART_WORDS:
                 around = APART
             elif tag in ("article", "main"):
                 around = ARTICLE
             elif words & FRAME_WORDS or tag == "header" and around != ARTICLE:
                 around = FRAMED
+            elif tag == "form":
+                around = FORM
         if tag == "a":
             self.links += 1
         number = self.stack[-1][2]
@@ -111,7 +117,7 @@ def cost(text: str, around: int, linked: float, heading: bool) -> float:
     """Above 0 the block looks like content, below 0 like boilerplate."""
     words = text.count(" ") + 1
     looks = min(words, 40) / 10 - 0.4 + 0.4 * (text[-1] in ".!?:;\"'”»") + 0.5 * heading - 3 * linked
-    return looks + {FRAMED: -12, APART: -12, OPEN: 0, ARTICLE: 6}[around]
+    return looks + HINTS[around]
 
 
 def minimum_cut(costs: list[float], ties: list[tuple[int, int, float]]) -> list[bool]:
@@ -177,10 +183,10 @@ def main_text(html: str | None) -> str:
     parser.flush()
     blocks = parser.blocks
     costs = [cost(text, around, linked, heading) for text, _, around, linked, heading in blocks]
-    ties = [(k, k + 1, 0.4 if a[1] == b[1] else 0.1) for k, (a, b) in enumerate(zip(blocks, blocks[1:]))]
+    ties = [(k, k + 1, 0.6 if a[1] == b[1] else 0.1) for k, (a, b) in enumerate(zip(blocks, blocks[1:]))]
     parents: dict[int, int] = {}
     for k, block in enumerate(blocks):  # a node of its own ties the blocks of one parent
-        ties.append((k, parents.setdefault(block[1], len(blocks) + len(parents)), 0.8))
+        ties.append((k, parents.setdefault(block[1], len(blocks) + len(parents)), 1.5))
     labels = minimum_cut(costs + [0.0] * len(parents), ties)
     return "\n".join(block[0] for block, kept in zip(blocks, labels) if kept)
 
