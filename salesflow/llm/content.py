@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 #: Elements whose text is never shown as text of the page.
 UNSEEN = {"script", "style", "noscript", "template", "head", "title", "svg", "iframe", "object", "textarea", "select", "button"}
+#: Elements that may stand in a head; any other ends it.
+IN_HEAD = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}
 #: Elements that never hold an article.
 FRAME = {"nav", "footer", "aside", "dialog", "menu"}
 #: Words in class, id or role: of page frames, and of parts that stay apart even around an article.
@@ -58,6 +60,8 @@ class Blocks(HTMLParser):
         self.text, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or self.stack[-1][0] == "head" and tag not in IN_HEAD:
+            self.end("head", set())
         if tag == "br":
             self.text.append(" ")
         if tag not in INLINE:
