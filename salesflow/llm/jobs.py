@@ -7,7 +7,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.llm import content, fingerprints, graphs, huffman, lines, near_documents, packing, pieces, private_data, quality
+from salesflow.llm import (
+    content, fingerprints, graphs, huffman, lines, near_documents, near_prints, packing, pieces, private_data, quality, whitening,
+)
 from salesflow.llm.storage import work_folder, written
 from salesflow.llm.tokens import encoder, token_ids
 
@@ -108,3 +110,15 @@ def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
     """All documents without the lines that another one, or an earlier place, already has."""
     kept = lines.without_repeated_lines(documents(spark, root))
     return kept.select("doc_id", "lines_removed", "text")
+
+
+def near_print_components(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprints of all documents, and the smallest id among those linked by close fingerprints."""
+    found = near_prints.near_prints(documents(spark, root))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """All embeddings on the 32 axes along which they vary most, each with variance 1."""
+    white = whitening.whitened(spark.read.parquet(f"{root}/embeddings.parquet"))
+    return white.withColumn("deviation", F.col("deviation").try_cast("long"))
