@@ -33,6 +33,10 @@ class Run:
     def lake(self) -> Lake:
         return Lake.of(self.spark)
 
+    def stored(self, df: DataFrame, name: str) -> DataFrame:
+        """``df`` written once for this run and read back, for plans that read it several times."""
+        return stage(self.lake, df, "work", name, self.run_id).read()
+
     # Silver, as lazy plans over the raw tables.
     @cached_property
     def customers(self) -> DataFrame:
@@ -93,8 +97,7 @@ class Run:
         The published fact (see the nightly refresh) is the one partitioned by
         year and month; this working copy skips partitioning to avoid small files.
         """
-        staged = stage(self.lake, self.fact_plan, "work", "fact_sales", self.run_id)
-        return staged.read().select(*star.FACT_COLUMNS)
+        return self.stored(self.fact_plan, "fact_sales").select(*star.FACT_COLUMNS)
 
     @cached_property
     def dim_customer(self) -> DataFrame:

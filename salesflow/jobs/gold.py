@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from salesflow.config import DEFAULT, Settings
 from salesflow.jobs.context import Run
-from salesflow.plans import marts, reports
+from salesflow.plans import coverage, marts, reports
 from salesflow.plans.clean import clean_sellers
 from salesflow.plans.docs import TABLE_DOCS, column_docs
 from salesflow.plans.quality import documentation_coverage, enforce, gold_assertions as assertions, undocumented
@@ -133,6 +133,19 @@ def seller_month_targets(spark: SparkSession, root: str, settings: Settings = DE
     return marts.seller_month_targets(run.fact, run.sellers.unionByName(planned))
 
 
+def stockout_lost_revenue(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Revenue that each product probably lost in weeks without stock."""
+    run = Run(spark, root, settings)
+    per_day = run.fact.where(~F.col("is_return")).groupBy("sku", "order_date").agg(F.sum("revenue").alias("revenue"))
+    return coverage.stockout_lost_revenue(run.stock, run.products, run.stored(per_day, "product_days"))
+
+
+def portfolio_gaps(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Customers whom no active seller looks after, with the cause."""
+    run = Run(spark, root, settings)
+    return coverage.portfolio_gaps(run.dim_customer, run.assignments, run.sellers)
+
+
 VIEW_BUILDERS = {
     "monthly_revenue": lambda run: marts.monthly_revenue(run.fact, run.calendar, run.settings.peak_months),
     "brand_ranking": lambda run: marts.brand_ranking(run.fact),

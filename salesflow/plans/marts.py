@@ -275,7 +275,7 @@ def category_margin(fact: DataFrame) -> DataFrame:
 
 def months_of_buying(first: str, last: str):
     """Fractional months between two dates on a 31-day basis, to 8 decimals."""
-    return F.months_between(F.col(last), F.col(first), True).cast("decimal(20,8)")
+    return F.months_between(F.col(last), F.col(first), True).cast("decimal(12,8)")
 
 
 def at_risk_customers(dim_customer: DataFrame, idle_days: int = 90) -> DataFrame:
@@ -289,7 +289,7 @@ def at_risk_customers(dim_customer: DataFrame, idle_days: int = 90) -> DataFrame
         "last_order_date",
         "days_idle",
         "order_count",
-        F.when(months != 0, money_ratio(F.col("net_revenue"), months)).alias("monthly_revenue"),
+        money_round(F.try_divide("net_revenue", months)).alias("monthly_revenue"),
     )
 
 

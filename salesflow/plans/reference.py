@@ -43,6 +43,10 @@ REFERENCE = {
     "rhythm_features": ("rhythm_features.sql", True),
     "mix_features": ("mix_features.sql", True),
     "launch_buyer_flag": ("launch_buyer_flag.sql", True),
+    "at_risk_customers": ("at_risk_customers.sql", "customers"),
+    "portfolio_gaps": ("portfolio_gaps.sql", "customers"),
+    "stockout_lost_revenue": ("stockout_lost_revenue.sql", True),
+    "call_sales_confirmation": ("call_sales_confirmation.sql", True),
 }
 
 
