@@ -6,6 +6,7 @@ for the run, so a job that needs the fact twice plans it once.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from salesflow.config import DEFAULT, Settings
 from salesflow.plans import clean, star
 from salesflow.sources.feeds import RawTables
-from salesflow.sources.lake import Lake, new_run_id, stage
+from salesflow.sources.lake import Lake, delete_at_exit, new_run_id, stage
 
 
 @dataclass
@@ -24,6 +25,7 @@ class Run:
     settings: Settings = DEFAULT
     run_id: str = field(default_factory=new_run_id)
     raw_tables: RawTables | None = None
+    features: dict[dt.date, DataFrame] = field(default_factory=dict)
 
     @cached_property
     def raw(self) -> RawTables:
@@ -34,8 +36,13 @@ class Run:
         return Lake.of(self.spark)
 
     def stored(self, df: DataFrame, name: str) -> DataFrame:
-        """``df`` written once for this run and read back, for plans that read it several times."""
-        return stage(self.lake, df, "work", name, self.run_id).read()
+        """``df`` written once for this run and read back, for plans that read it several times.
+
+        The copy is deleted when the process ends.
+        """
+        staged = stage(self.lake, df, "work", name, self.run_id)
+        delete_at_exit(self.lake, staged.path)
+        return staged.read()
 
     # Silver, as lazy plans over the raw tables.
     @cached_property
@@ -92,12 +99,8 @@ class Run:
 
     @cached_property
     def stored_fact(self) -> DataFrame:
-        """The fact written once for this run, for jobs that read it many times.
-
-        The published fact (see the nightly refresh) is the one partitioned by
-        year and month; this working copy skips partitioning to avoid small files.
-        """
-        return self.stored(self.fact_plan, "fact_sales").select(*star.FACT_COLUMNS)
+        """What features and queues read of the fact, written once for this run."""
+        return self.stored(self.fact_plan.select(*star.ACTIVITY_COLUMNS), "activity")
 
     @cached_property
     def dim_customer(self) -> DataFrame:

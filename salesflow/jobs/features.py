@@ -14,9 +14,11 @@ from salesflow.sources.lake import register, stage
 
 
 def features_at(run: Run, cutoff: dt.date) -> DataFrame:
-    return ft.customer_features(
-        run.stored_fact, run.opportunities, run.visits, run.products, cutoff, run.settings
-    )
+    """The features at ``cutoff``, computed once in a run."""
+    if cutoff not in run.features:
+        plan = ft.customer_features(run.stored_fact, run.opportunities, run.visits, run.products, cutoff, run.settings)
+        run.features[cutoff] = run.stored(plan, f"features_{cutoff:%Y%m%d}")
+    return run.features[cutoff]
 
 
 def training_frame(run: Run) -> DataFrame:

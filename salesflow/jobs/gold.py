@@ -240,7 +240,7 @@ def _assertions(run: Run, fact: DataFrame, product_month_df: DataFrame) -> DataF
 def gold_assertions(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Every gold consistency check in one report; raises after reporting a failure."""
     run = Run(spark, root, settings)
-    fact = run.stored_fact
+    fact = run.stored(run.fact, "fact_sales")
     pm = marts.product_month(fact, run.dim_product, marts.abc_classes(fact, "sku", settings.abc_cuts))
     checks = _assertions(run, fact, pm)
     report = run.spark.createDataFrame(checks.collect(), checks.schema)

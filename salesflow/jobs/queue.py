@@ -13,9 +13,9 @@ from salesflow.config import DEFAULT, Settings
 from salesflow.jobs.context import Run
 from salesflow.jobs.features import features_at
 from salesflow.plans import queue as cq
+from salesflow.plans.docs import TABLE_DOCS, column_docs
 from salesflow.plans.quality import check_queue as queue_checks
 from salesflow.plans.quality import enforce
-from salesflow.plans.star import FACT_COLUMNS
 from salesflow.sources.lake import register, stage
 
 
@@ -38,7 +38,7 @@ def queue_frame(run: Run, scores: DataFrame | None = None) -> DataFrame:
         ranked(run, scores),
         run.dim_customer,
         features_at(run, s.score_cutoff),
-        run.stored_fact.select(*FACT_COLUMNS),
+        run.stored_fact,
         run.dim_product,
         run.stock,
         s.score_cutoff,
@@ -46,20 +46,23 @@ def queue_frame(run: Run, scores: DataFrame | None = None) -> DataFrame:
     )
 
 
-def publish_queue(run: Run, scores: DataFrame | None = None) -> DataFrame:
-    """Build, check and replace the queue table; raises after a failed check."""
+def publish_queue(run: Run, scores: DataFrame | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Build, check and replace the queue table; a failed check raises and leaves last week's queue.
+
+    The queue holds its full size, or every eligible customer if there are fewer.
+    ``keep`` names columns of the scores that it takes along.
+    """
     q = queue_frame(run, scores)
+    if keep:
+        q = q.join(_scores(run, scores).select("customer_id", *keep), "customer_id").select(*q.columns, *keep)
     staged = stage(run.lake, cq.suggestion_text(q), "gold", "call_queue", run.run_id)
-    checked(run, staged.read(), scores)
-    return register(staged, "The weekly call queue with reasons and suggestions").select(*q.columns)
-
+    checked(run, staged.read(), min(run.settings.queue_size, eligible(run, scores).count()))
+    columns = [*q.columns, "suggestion"]
+    return register(staged, TABLE_DOCS["call_queue"], column_docs(columns)).select(*q.columns)
 
-def checked(run: Run, queue: DataFrame, scores: DataFrame | None = None) -> DataFrame:
-    """The stored check report of a queue; raises after storing it when a check fails.
 
-    A queue holds its full size, or every eligible customer if there are fewer.
-    """
-    size = min(run.settings.queue_size, eligible(run, scores).count())
+def checked(run: Run, queue: DataFrame, size: int) -> DataFrame:
+    """The stored check report of a queue of ``size`` rows; raises after storing it when a check fails."""
     report = stage(run.lake, queue_checks(queue, size), "gold", "call_queue_checks", run.run_id).read()
     return enforce(report)
 
@@ -88,12 +91,17 @@ def weekly_call_queue(spark: SparkSession, root: str, scores: DataFrame | None =
     return publish_queue(Run(spark, root, settings), scores)
 
 
+def model_call_queue(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
+    """The weekly queue from the published scores of the promoted model, with that model's version."""
+    return publish_queue(Run(spark, root, settings), keep=("version",))
+
+
 def check_queue(spark: SparkSession, root: str, scores: DataFrame | None = None,
                 settings: Settings = DEFAULT) -> DataFrame:
-    """The queue checks; raises after reporting a failure."""
+    """The checks of a queue of full size; raises after reporting a failure."""
     run = Run(spark, root, settings)
     q = stage(run.lake, queue_frame(run, scores), "gold", "call_queue_candidate", run.run_id).read()
-    return checked(run, q, scores)
+    return checked(run, q, settings.queue_size)
 
 
 def seller_priorities(spark: SparkSession, root: str, scores: DataFrame | None = None,
@@ -107,31 +115,38 @@ def seller_priorities(spark: SparkSession, root: str, scores: DataFrame | None =
     return cq.seller_priorities(q, int(top["seller_id"]), n)
 
 
+def context_frame(run: Run, queue: DataFrame, scores: DataFrame | None = None) -> DataFrame:
+    return cq.customer_context(run.dim_customer, _scores(run, scores), features_at(run, run.settings.score_cutoff), queue)
+
+
+def suggestion_frame(run: Run, queue: DataFrame) -> DataFrame:
+    s = run.settings
+    return cq.suggest_products(
+        queue, run.stored_fact, run.dim_product, run.stock, s.score_cutoff, s.idle_days, s.max_suggestions
+    )
+
+
+def availability_frame(run: Run) -> DataFrame:
+    return cq.check_availability(run.dim_product, run.stock)
+
+
 def customer_context(spark: SparkSession, root: str, scores: DataFrame | None = None,
                      settings: Settings = DEFAULT) -> DataFrame:
     """One context row per surviving customer."""
     run = Run(spark, root, settings)
-    s = _scores(run, scores)
-    return cq.customer_context(
-        run.dim_customer, s, features_at(run, settings.score_cutoff), queue_frame(run, scores)
-    )
+    return context_frame(run, queue_frame(run, scores), scores)
 
 
 def suggest_products(spark: SparkSession, root: str, scores: DataFrame | None = None,
                      settings: Settings = DEFAULT) -> DataFrame:
     """Up to five replenishment suggestions per queued customer."""
     run = Run(spark, root, settings)
-    q = ranked(run, scores)
-    return cq.suggest_products(
-        q, run.stored_fact, run.dim_product, run.stock, settings.score_cutoff, settings.idle_days,
-        settings.max_suggestions,
-    )
+    return suggestion_frame(run, ranked(run, scores))
 
 
 def check_availability(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Each product's discontinued flag and latest stock snapshot."""
-    run = Run(spark, root, settings)
-    return cq.check_availability(run.dim_product, run.stock)
+    return availability_frame(Run(spark, root, settings))
 
 
 def latest_stock(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:

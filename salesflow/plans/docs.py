@@ -69,6 +69,16 @@ COLUMN_DOCS: dict[str, str] = {
     "suggestion_sku": "Product suggested for replenishment",
     "suggestion_description": "Description of the suggested product",
     "suggestion_balance": "Latest stock balance of the suggested product",
+    "suggestion": "The suggested product as a sentence",
+    "net_revenue": "Revenue of all non-cancelled orders, returns taken off",
+    "in_queue": "True when the customer is to be called this week",
+    "rank": "Position among the suggestions for the customer, best first",
+    "total_quantity": "Units that the customer has bought",
+    "last_purchase": "Date of the last purchase",
+    "balance": "Units in stock at the latest snapshot",
+    "is_discontinued": "True when the product is no longer in the catalogue",
+    "snapshot_date": "Date of the latest stock snapshot",
+    "is_stockout": "True when the latest snapshot has no stock",
 }
 
 FEATURE_DOCS: dict[str, str] = {

@@ -34,6 +34,11 @@ FACT_COLUMNS = (
     "margin",
 )
 
+#: The part of the fact that customer features and call queues read.
+ACTIVITY_COLUMNS = (
+    "customer_id", "order_id", "sku", "order_date", "year", "brand", "category", "quantity", "is_return", "revenue", "margin",
+)
+
 
 def dim_customer(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Every surviving customer with its lifetime order summary.

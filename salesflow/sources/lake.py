@@ -13,6 +13,7 @@ temporary folder.
 
 from __future__ import annotations
 
+import atexit
 import datetime as dt
 import tempfile
 import uuid
@@ -38,7 +39,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or folder
 
 
-def _quote(text: str) -> str:
+def quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
@@ -126,6 +127,18 @@ def stage(
     return Staged(lake, layer, name, path, tuple(partition_by))
 
 
+def delete_at_exit(lake: Lake, path: str) -> None:
+    """Delete a folder that this process has written when it ends, if the session still runs then."""
+
+    def delete() -> None:
+        context = lake.spark.sparkContext
+        if context._jsc is not None and not context._jsc.sc().isStopped():
+            folder = context._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
+
+    atexit.register(delete)
+
+
 def register(
     staged: Staged,
     comment: str | None = None,
@@ -144,14 +157,14 @@ def register(
     for f in ordered:
         piece = f"`{f.name}` {f.dataType.simpleString()}"
         if comments.get(f.name):
-            piece += f" COMMENT {_quote(comments[f.name])}"
+            piece += f" COMMENT {quoted(comments[f.name])}"
         cols.append(piece)
     ddl = f"CREATE TABLE {full} ({', '.join(cols)}) USING parquet"
     if staged.partition_by:
         ddl += " PARTITIONED BY (" + ", ".join(f"`{p}`" for p in staged.partition_by) + ")"
-    ddl += f" LOCATION {_quote(staged.path)}"
+    ddl += f" LOCATION {quoted(staged.path)}"
     if comment:
-        ddl += f" COMMENT {_quote(comment)}"
+        ddl += f" COMMENT {quoted(comment)}"
     spark.sql(f"DROP TABLE IF EXISTS {full}")
     spark.sql(ddl)
     if staged.partition_by:
@@ -184,10 +197,10 @@ def ensure_table(
     if not spark.catalog.tableExists(full):
         ddl = (
             f"CREATE TABLE IF NOT EXISTS {full} ({schema_ddl}) USING parquet "
-            f"LOCATION {_quote(lake.folder(layer, name))}"
+            f"LOCATION {quoted(lake.folder(layer, name))}"
         )
         if comment:
-            ddl += f" COMMENT {_quote(comment)}"
+            ddl += f" COMMENT {quoted(comment)}"
         spark.sql(ddl)
     return spark.table(full)
 

@@ -1,112 +1,92 @@
 """Streaming call outcomes: validate submissions and keep each customer's latest.
 
-Submissions are read as a file stream. Every micro-batch is validated; the
-accepted rows go to the outcome log, the rejected ones to a quarantine,
-and the latest outcome per customer is merged with the previous state.
-All three outputs are written under the batch id, so a batch replayed
-after a restart overwrites its own output instead of adding to it, and the
-checkpoint makes the stream resume from the last committed batch. Late
-submissions are never dropped: a later ``submitted_at`` replaces the
-stored outcome, whenever it arrives.
+Every delivery lands in a folder named after its content, so a new one under an old file
+name is read and the same one again is not. One stream validates what has landed into the
+outcome log and a quarantine. A second one reads the log and holds each customer's latest
+outcome in Spark's keyed state, so a batch costs what its own rows cost; it writes only
+the customers that it changed. Both write under the batch id: a batch that is replayed
+after a stop overwrites its own output. Late submissions are never dropped.
 """
 
 from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from salesflow.config import DEFAULT, Settings
+from salesflow.jobs.outcomes import batch_id_of
 from salesflow.plans import outcomes as oc
 from salesflow.sources.lake import Lake, checkpoint_dir
 
+SUBMISSION = "customer_id string, seller_name string, status string, comment string, as_of string, submitted_at timestamp"
+OUTCOME = "customer_id bigint, seller_name string, status string, comment string, as_of date, submitted_at timestamp"
 
-def _versions(spark: SparkSession, folder: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    out = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
-
-
-def latest_state(spark: SparkSession, folder: str) -> DataFrame | None:
-    """The latest-outcome state of the newest committed batch, if any."""
-    done = _versions(spark, f"{folder}/latest")
-    if not done:
-        return None
-    return spark.read.parquet(f"{folder}/latest/batch={done[-1]}")
-
-
-def process_batch(
-    batch: DataFrame, batch_id: int, folder: str, recorded_by: str, settings: Settings = DEFAULT
-) -> None:
-    """Validate one micro-batch and merge it into the latest-outcome state."""
-    spark = batch.sparkSession
-    accepted, rejected = oc.record_outcomes(batch, recorded_by, settings)
-    accepted.write.mode("overwrite").parquet(f"{folder}/log/batch={batch_id}")
-    rejected.write.mode("overwrite").parquet(f"{folder}/quarantine/batch={batch_id}")
-    fresh = spark.read.parquet(f"{folder}/log/batch={batch_id}").select(*oc.OUTCOME_COLUMNS)
-    earlier = [v for v in _versions(spark, f"{folder}/latest") if v < batch_id]
-    if earlier:
-        fresh = fresh.unionByName(spark.read.parquet(f"{folder}/latest/batch={earlier[-1]}"))
-    oc.latest_outcomes(fresh).write.mode("overwrite").parquet(f"{folder}/latest/batch={batch_id}")
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    file = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(file)
+
+
+def land_delivery(submissions: DataFrame, folder: str) -> None:
+    """Store a delivery, read from files, for the stream; one that has landed before adds nothing."""
+    path = f"{folder}/incoming/delivery={batch_id_of(submissions)}"
+    if not _exists(submissions.sparkSession, f"{path}/_SUCCESS"):
+        columns = [F.col(c).cast(t).alias(c) for c, t in (f.split(" ") for f in SUBMISSION.split(", "))]
+        submissions.select(*columns).write.mode("overwrite").parquet(path)
+
+
+def _first() -> Column:
+    """Orders outcomes as ``latest_order`` does, the latest being the smallest."""
+    return F.struct(
+        F.col("submitted_at").isNull(), -F.unix_micros("submitted_at"), "status", "comment", "seller_name", "as_of", "submitted_at"
+    )
+
+
+def _run(writer: DataStreamWriter, checkpoint: str) -> None:
+    """Process all that is there and stop."""
+    writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
 
 def run_outcome_stream(
     spark: SparkSession,
-    source: str,
     folder: str,
     checkpoint: str,
     recorded_by: str = "outcome-stream",
     settings: Settings = DEFAULT,
     files_per_batch: int = 64,
-    pattern: str = "*.parquet",
 ) -> DataFrame:
-    """Process every file available in ``source`` and return the latest outcomes."""
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(source).schema
-    stream = (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("pathGlobFilter", pattern)
-        .parquet(source)
-    )
-    query = (
-        stream.writeStream.foreachBatch(
-            lambda df, bid: process_batch(df, bid, folder, recorded_by, settings)
-        )
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    state = latest_state(spark, folder)
-    if state is None:
-        return spark.createDataFrame([], spark.read.parquet(source).limit(0).select(
-            F.lit(None).cast("bigint").alias("customer_id"),
-            F.lit(None).cast("string").alias("seller_name"),
-            F.lit(None).cast("string").alias("status"),
-            F.lit(None).cast("string").alias("comment"),
-            F.lit(None).cast("date").alias("as_of"),
-            F.lit(None).cast("timestamp").alias("submitted_at"),
-        ).schema)
-    return state.select(*oc.OUTCOME_COLUMNS)
+    """Process everything that has landed in ``folder`` since the last run; returns the latest outcomes."""
+
+    def record(batch: DataFrame, batch_id: int) -> None:
+        accepted, rejected = oc.record_outcomes(batch, recorded_by, settings)
+        accepted.write.mode("overwrite").parquet(f"{folder}/log/batch={batch_id}")
+        rejected.write.mode("overwrite").parquet(f"{folder}/quarantine/batch={batch_id}")
+
+    def keep(changed: DataFrame, batch_id: int) -> None:
+        changed.write.mode("overwrite").parquet(f"{folder}/latest/batch={batch_id}")
+
+    files = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    landed = files.schema(SUBMISSION).parquet(f"{folder}/incoming/*")
+    _run(landed.writeStream.foreachBatch(record), f"{checkpoint}/log")
+    latest = files.schema(OUTCOME).parquet(f"{folder}/log/*").groupBy("customer_id").agg(F.min(_first()).alias("o"))
+    outcome = latest.select(*[F.col(c if c == "customer_id" else f"o.{c}") for c in oc.OUTCOME_COLUMNS])
+    _run(outcome.writeStream.outputMode("update").foreachBatch(keep), f"{checkpoint}/latest")
+    return latest_state(spark, folder)
+
+
+def latest_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's latest outcome: the one that the last batch to change it wrote."""
+    changes = spark.read.schema(f"{OUTCOME}, batch bigint").parquet(f"{folder}/latest")
+    last = changes.groupBy("customer_id").agg(F.max_by(F.struct(*oc.OUTCOME_COLUMNS), "batch").alias("o"))
+    return last.select("o.*")
 
 
 def outcome_stream_latest(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Stream the call submissions of ``root`` and return the latest outcome per customer."""
-    lake = Lake.of(spark)
     tag = hashlib.sha256(root.encode()).hexdigest()[:12]
-    folder = f"{lake.root}/stream/call_outcomes/source={tag}"
-    checkpoint = f"{checkpoint_dir(spark)}/streams/call_outcomes/source={tag}"
-    table = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/call_submissions.parquet")
-    fs = table.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.getFileStatus(table).isDirectory():
-        return run_outcome_stream(spark, table.toString(), folder, checkpoint, settings=settings)
-    return run_outcome_stream(spark, root, folder, checkpoint, settings=settings, pattern="call_submissions.parquet")
+    folder = f"{Lake.of(spark).root}/stream/call_outcomes/source={tag}"
+    land_delivery(spark.read.parquet(f"{root}/call_submissions.parquet"), folder)
+    return run_outcome_stream(spark, folder, f"{checkpoint_dir(spark)}/streams/call_outcomes/source={tag}", settings=settings)
