@@ -86,11 +86,15 @@ class Run:
         return clean.clean_stock(self.raw.stock)
 
     # Gold.
+    @cached_property
+    def typed_items(self) -> DataFrame:
+        """Order items without the catalogue flag, which the fact doesn't need."""
+        return clean.type_order_items(self.raw.order_items)
+
     @cached_property
     def fact_plan(self) -> DataFrame:
-        """The fact as a plan over the raw tables (items typed without the catalogue flag)."""
-        items = clean.type_order_items(self.raw.order_items)
-        return star.fact_sales(items, self.orders, self.products, self.customers)
+        """The fact as a plan over its sources."""
+        return star.fact_sales(self.typed_items, self.orders, self.products, self.customers)
 
     @cached_property
     def fact(self) -> DataFrame:

@@ -6,24 +6,27 @@ output; the nightly refresh runs them together behind the assertions.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesflow.config import DEFAULT, Settings
+from salesflow.jobs import silver
 from salesflow.jobs.context import Run
 from salesflow.plans import coverage, marts, reports
 from salesflow.plans.clean import clean_sellers
 from salesflow.plans.docs import TABLE_DOCS, column_docs
 from salesflow.plans.quality import documentation_coverage, enforce, gold_assertions as assertions, undocumented
 from salesflow.plans.star import FACT_COLUMNS
-from salesflow.sources.lake import Lake, Staged, register, stage
+from salesflow.sources.feeds import StagedRawTables
+from salesflow.sources.lake import Lake, Staged, register, replace_table, stage
+from salesflow.sources.landing import check_arrival, publish_feeds, reconcile_gate, stage_feeds
 
 
 def publish_gold(run: Run, df: DataFrame, name: str, partition_by=()) -> DataFrame:
     """Stage and publish a gold table with its descriptions."""
-    staged = stage(run.lake, df, "gold", name, run.run_id, partition_by)
-    table = register(staged, TABLE_DOCS.get(name), column_docs(df.columns))
-    return table.select(*df.columns)
+    return register_gold(stage_gold(run, df, name, partition_by), df.columns)
 
 
 def stage_gold(run: Run, df: DataFrame, name: str, partition_by=()) -> Staged:
@@ -34,29 +37,6 @@ def register_gold(staged: Staged, columns) -> DataFrame:
     return register(staged, TABLE_DOCS.get(staged.name), column_docs(columns)).select(*columns)
 
 
-def publish_view(run: Run, df: DataFrame, name: str) -> DataFrame:
-    """Publish a business view with a description on the view and every column.
-
-    The rows are stored once in the gold layer; the view is the documented
-    name readers and the assistant query.
-    """
-    data = stage(run.lake, df, "gold", f"{name}_data", run.run_id)
-    register(data, TABLE_DOCS.get(name), column_docs(df.columns))
-    spark = run.spark
-    docs = column_docs(df.columns)
-    cols = ", ".join(
-        f"`{c}`" + (f" COMMENT '{docs[c].replace(chr(39), '')}'" if docs.get(c) else "") for c in df.columns
-    )
-    view = run.lake.table_name("gold", name)
-    source = run.lake.table_name("gold", f"{name}_data")
-    comment = TABLE_DOCS.get(name, "").replace("'", "")
-    spark.sql(
-        f"CREATE OR REPLACE VIEW {view} ({cols}) COMMENT '{comment}' AS "
-        f"SELECT {', '.join('`' + c + '`' for c in df.columns)} FROM {source}"
-    )
-    return spark.table(view)
-
-
 # The star.
 
 def fact_sales(run: Run) -> DataFrame:
@@ -163,7 +143,7 @@ def _views(run: Run) -> dict[str, DataFrame]:
 def _view_job(name: str, doc: str):
     def job(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
         run = Run(spark, root, settings)
-        return publish_view(run, VIEW_BUILDERS[name](run), name)
+        return publish_gold(run, VIEW_BUILDERS[name](run), name)
 
     job.__name__ = name
     job.__doc__ = doc
@@ -237,109 +217,116 @@ def _assertions(run: Run, fact: DataFrame, product_month_df: DataFrame) -> DataF
     )
 
 
+def checked_gold(run: Run, fact: DataFrame, product_month_df: DataFrame) -> DataFrame:
+    """The published report of all gold checks; raises once it is published if one failed."""
+    report = replace_table(
+        run.lake, _assertions(run, fact, product_month_df), "gold", "assertion_report", run.run_id,
+        comment="Consistency checks of the latest refresh, failed ones included",
+    )
+    return enforce(report)
+
+
 def gold_assertions(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Every gold consistency check in one report; raises after reporting a failure."""
     run = Run(spark, root, settings)
     fact = run.stored(run.fact, "fact_sales")
     pm = marts.product_month(fact, run.dim_product, marts.abc_classes(fact, "sku", settings.abc_cuts))
-    checks = _assertions(run, fact, pm)
-    report = run.spark.createDataFrame(checks.collect(), checks.schema)
-    enforce(report)
-    return report
-
+    return checked_gold(run, fact, pm)
 
-def publish_star(run: Run) -> dict[str, DataFrame]:
-    """Stage the fact, dimensions and marts, assert, then publish them all.
 
-    The fact is written first and the marts are computed from the written
-    copy, which also cuts the lineage. Nothing is published when an
-    assertion fails, so the previous night's tables stay.
-    """
+def _gold_marts(run: Run) -> dict[str, DataFrame]:
     s = run.settings
-    fact_staged = stage_gold(run, run.fact_plan, "fact_sales", ("year", "month"))
-    fact = fact_staged.read().select(*FACT_COLUMNS)
-    abc = marts.abc_classes(fact, "sku", s.abc_cuts)
+    return {
+        "seller_month": marts.seller_month(run.fact, run.dim_seller),
+        "product_month": _product_month(run),
+        "receivables": marts.receivables(run.payments, run.orders, s.received_payment_statuses),
+    }
+
+
+def stage_fact(run: Run) -> Staged:
+    """Write the fact by year and month; from here on the run reads the stored rows."""
+    staged = stage_gold(run, run.fact_plan, "fact_sales", ("year", "month"))
+    run.fact = staged.read().select(*FACT_COLUMNS)
+    return staged
+
+
+def stage_star(run: Run) -> dict[str, Staged]:
+    """Write the fact, dimensions and marts and check them; raises when an assertion fails."""
+    staged = {"fact_sales": stage_fact(run)}
     frames = {
         "dim_customer": run.dim_customer,
         "dim_product": run.dim_product,
         "dim_seller": run.dim_seller,
         "dim_calendar": run.calendar,
-        "seller_month": marts.seller_month(fact, run.dim_seller),
-        "product_month": marts.product_month(fact, run.dim_product, abc),
-        "receivables": marts.receivables(run.payments, run.orders, s.received_payment_statuses),
+        **_gold_marts(run),
     }
-    staged = {name: stage_gold(run, df, name) for name, df in frames.items()}
-    report = _assertions(run, fact, staged["product_month"].read())
-    report = run.spark.createDataFrame(report.collect(), report.schema)
-    enforce(report)
-    published = {"fact_sales": register_gold(fact_staged, list(FACT_COLUMNS))}
-    for name, st in staged.items():
-        published[name] = register_gold(st, frames[name].columns)
-    published["_assertions"] = report
-    return published
-
-
-def documentation_audit(lake: Lake, objects: list[str]) -> DataFrame:
-    """Coverage of column descriptions over published objects; raises if any description is missing.
-
-    The error names each object and column without one. Only catalog metadata is
-    read (one row per column), not table data.
+    staged |= {name: stage_gold(run, df, name) for name, df in frames.items()}
+    checked_gold(run, run.fact, staged["product_month"].read())
+    return staged
+
+
+# Descriptions.
+
+def documentation_gaps(lake: Lake, objects: Sequence[str], with_columns: Sequence[str]) -> DataFrame:
+    """Published objects without a description, and columns without one of those in ``with_columns``.
+
+    Columns: object_name, column_name ('' for the object itself). Only catalog metadata is
+    read, one row per column.
     """
-    spark = lake.spark
-    tables, rows = [], []
-    for name in objects:
-        full = lake.table_name("gold", name)
-        tables.append((name, spark.catalog.getTable(full).description))
-        rows += [(name, c.name, c.description) for c in spark.catalog.listColumns(full)]
-    columns = spark.createDataFrame(rows, "object_name string, column_name string, description string")
-    missing = undocumented(spark.createDataFrame(tables, "object_name string, description string"), columns)
-    names = sorted(".".join(filter(None, r)) for r in missing.collect())
-    if names:
-        raise RuntimeError("without description: " + ", ".join(names))
-    return documentation_coverage(columns)
+    catalog = lake.spark.catalog
+    tables = [(name, catalog.getTable(lake.table_name("gold", name)).description) for name in objects]
+    return undocumented(
+        lake.spark.createDataFrame(tables, "object_name string, description string"), _column_descriptions(lake, with_columns)
+    )
+
+
+def _column_descriptions(lake: Lake, objects: Sequence[str]) -> DataFrame:
+    rows = [(name, c.name, c.description) for name in objects for c in lake.spark.catalog.listColumns(lake.table_name("gold", name))]
+    return lake.spark.createDataFrame(rows, "object_name string, column_name string, description string")
+
+
+def documentation_audit(lake: Lake, objects: Sequence[str], with_columns: Sequence[str] | None = None) -> DataFrame:
+    """Coverage of column descriptions; raises, naming every gap, if any description is missing."""
+    described = objects if with_columns is None else with_columns
+    gaps = documentation_gaps(lake, objects, described).collect()
+    if gaps:
+        raise RuntimeError("without description: " + ", ".join(sorted(".".join(filter(None, r)) for r in gaps)))
+    return documentation_coverage(_column_descriptions(lake, described))
+
+
+def publish_business_views(run: Run) -> dict[str, Staged]:
+    """Publish the six views, the fact and the marts with descriptions."""
+    staged = {"fact_sales": stage_fact(run)}
+    staged |= {name: stage_gold(run, df, name) for name, df in (_gold_marts(run) | _views(run)).items()}
+    for table in staged.values():
+        register_gold(table, table.read().columns)
+    return staged
 
 
 def business_views_publish(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
-    """Publish the six views, the fact and the marts with descriptions, then audit them."""
+    """Publish the six views, the fact and the marts, then audit the descriptions of all of them."""
     run = Run(spark, root, settings)
-    fact_staged = stage_gold(run, run.fact_plan, "fact_sales", ("year", "month"))
-    register_gold(fact_staged, list(FACT_COLUMNS))
-    fact = fact_staged.read().select(*FACT_COLUMNS)
-    tables = {
-        "seller_month": marts.seller_month(fact, run.dim_seller),
-        "product_month": marts.product_month(fact, run.dim_product, marts.abc_classes(fact, "sku", settings.abc_cuts)),
-        "receivables": marts.receivables(run.payments, run.orders, settings.received_payment_statuses),
-    }
-    for name, df in tables.items():
-        publish_gold(run, df, name)
-    views = _views(run)
-    for name, df in views.items():
-        publish_view(run, df, name)
-    return documentation_audit(run.lake, [*views, *tables, "fact_sales"])
+    return documentation_audit(run.lake, list(publish_business_views(run)), [*VIEW_BUILDERS, "fact_sales"])
 
 
 def nightly_sales_refresh(spark: SparkSession, landing_root: str, settings: Settings = DEFAULT) -> DataFrame:
     """The nightly job from landing files to the published fact, dimensions and marts.
 
-    Arrival gate, raw ingest with reconciliation, silver refresh behind its
-    row rules, then the star and marts behind the gold assertions. Any
-    failure raises before the affected layer is published, so the previous
-    night's tables stay in place.
+    Raw, silver and gold tables are all stored first, each layer read from the one before
+    it: feeds that didn't arrive, rows that differ from the files' lines, broken row rules
+    and failed assertions stop the run. Only then are the tables published, so whatever
+    stops it leaves all of last night's in place.
     """
-    from salesflow.jobs.silver import refresh_silver
-    from salesflow.sources.feeds import CatalogRawTables
-    from salesflow.sources.landing import check_arrival, ingest_feeds, reconcile_gate
-
     run = Run(spark, landing_root, settings)
-    expected = [(system, feed) for system, feed, _ in settings.feeds]
-    manifest = check_arrival(spark, run.lake, landing_root, expected)
+    manifest = check_arrival(spark, run.lake, landing_root, [(system, feed) for system, feed, _ in settings.feeds])
     tables = {feed: table for _, feed, table in settings.feeds}
-    reconcile_gate(
-        ingest_feeds(spark, run.lake, manifest, run.run_id, tables, settings.landing_null_value)
-    )
-    run = Run(
-        spark, landing_root, settings, run.run_id,
-        CatalogRawTables(spark, landing_root, run.lake.database("raw")),
-    )
-    refresh_silver(run)
-    return publish_star(run)["fact_sales"]
+    report, raw = stage_feeds(run.lake, manifest, run.run_id, tables, settings.landing_null_value)
+    reconcile_gate(report)
+    run.raw_tables = StagedRawTables(spark, landing_root, {name: table.read() for name, table in raw.items()})
+    _, cleaned = silver.stage_all(run)
+    star = stage_star(run)
+    publish_feeds(raw)
+    silver.publish_all(cleaned)
+    published = {name: register_gold(table, table.read().columns) for name, table in star.items()}
+    documentation_audit(run.lake, list(star), ["fact_sales"])
+    return published["fact_sales"].select(*FACT_COLUMNS)

@@ -203,13 +203,13 @@ def documentation_coverage(columns: DataFrame) -> DataFrame:
 
 
 def undocumented(objects: DataFrame, columns: DataFrame) -> DataFrame:
-    """Objects without a description, and columns without one, by name."""
+    """Objects without a description (column_name is '' there), and columns without one."""
 
     def blank(c: str) -> Column:
         return F.col(c).isNull() | (F.trim(c) == "")
 
     bad_objects = objects.where(blank("description")).select(
-        "object_name", F.lit(None).cast("string").alias("column_name")
+        "object_name", F.lit("").alias("column_name")
     )
     bad_columns = columns.where(blank("description")).select("object_name", "column_name")
     return bad_objects.unionByName(bad_columns)

@@ -63,10 +63,10 @@ class RawTables:
 
 
 @dataclass(frozen=True)
-class CatalogRawTables(RawTables):
-    """Raw tables ingested into the lake's raw layer (all columns as text)."""
+class StagedRawTables(RawTables):
+    """Raw tables of a delivery that is stored but not yet published."""
 
-    database: str = "raw"
+    tables: dict[str, DataFrame]
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.table(f"{self.database}.{name}")
+        return self.tables[name]

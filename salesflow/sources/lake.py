@@ -1,9 +1,9 @@
 """Tables in layers (raw, silver, gold) over Parquet folders.
 
 Each refresh writes a table into a new version folder, validates what was
-written, and only then points the catalog table at it. A failed check or a
-stopped run therefore leaves the previous version published. Tables are
-external Parquet tables in databases named after their layer.
+written, and only then points the catalog's view of it there. A failed check
+or a stopped run therefore leaves the previous version published. Databases
+are named after their layer. Append-only histories are tables of their own.
 
 The root folder comes from the session: ``salesflow.lake.root`` when set,
 otherwise a ``lake`` folder inside ``spark.checkpoint.dir``. On a cluster
@@ -144,31 +144,24 @@ def register(
     comment: str | None = None,
     column_comments: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Point ``layer.name`` at the staged folder, with its descriptions."""
+    """Let ``layer.name`` show the staged folder, with its descriptions.
+
+    The name is a view of one version's files, so readers see the old version or the
+    new one and a stop in between never leaves the name without a table.
+    """
     lake, spark = staged.lake, staged.lake.spark
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {lake.database(staged.layer)}")
     full = lake.table_name(staged.layer, staged.name)
-    schema = staged.read().schema
+    if spark.catalog.tableExists(full) and spark.catalog.getTable(full).tableType != "VIEW":
+        spark.sql(f"DROP TABLE {full}")
     comments = column_comments or {}
-    ordered = [f for f in schema.fields if f.name not in staged.partition_by] + [
-        schema[p] for p in staged.partition_by
-    ]
-    cols = []
-    for f in ordered:
-        piece = f"`{f.name}` {f.dataType.simpleString()}"
-        if comments.get(f.name):
-            piece += f" COMMENT {quoted(comments[f.name])}"
-        cols.append(piece)
-    ddl = f"CREATE TABLE {full} ({', '.join(cols)}) USING parquet"
-    if staged.partition_by:
-        ddl += " PARTITIONED BY (" + ", ".join(f"`{p}`" for p in staged.partition_by) + ")"
-    ddl += f" LOCATION {quoted(staged.path)}"
-    if comment:
-        ddl += f" COMMENT {quoted(comment)}"
-    spark.sql(f"DROP TABLE IF EXISTS {full}")
-    spark.sql(ddl)
-    if staged.partition_by:
-        spark.catalog.recoverPartitions(full)
+    names = [f"`{c}`" for c in staged.read().columns]
+    described = [n + (f" COMMENT {quoted(comments[n[1:-1]])}" if comments.get(n[1:-1]) else "") for n in names]
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {full} ({', '.join(described)}) "
+        + (f"COMMENT {quoted(comment)} " if comment else "")
+        + f"AS SELECT {', '.join(names)} FROM parquet.`{staged.path}`"
+    )
     return spark.table(full)
 
 
