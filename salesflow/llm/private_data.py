@@ -115,7 +115,11 @@ def private_spans(text: str) -> Column:
     Spans of different kinds may overlap. A missing or empty text has none.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
-    return F.array_sort(F.concat(*[_spans(whole, k, kind) for k, kind in enumerate(KINDS)]))
+    ordered = F.array_sort(F.transform(
+        F.concat(*[_spans(whole, k, kind) for k, kind in enumerate(KINDS)]),
+        lambda s: F.struct(s["start"].alias("start"), s["order"].alias("order"), s["end"].alias("end"), s.alias("span")),
+    ))
+    return F.transform(ordered, lambda s: s["span"])
 
 
 def redacted(text: str, spans: str) -> Column:
