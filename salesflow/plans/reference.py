@@ -47,6 +47,9 @@ REFERENCE = {
     "portfolio_gaps": ("portfolio_gaps.sql", "customers"),
     "stockout_lost_revenue": ("stockout_lost_revenue.sql", True),
     "call_sales_confirmation": ("call_sales_confirmation.sql", True),
+    "margin_bridge": ("margin_bridge.sql", True),
+    "cash_forecast": ("cash_forecast.sql", False),
+    "portfolio_coverage": ("portfolio_coverage.sql", True),
 }
 
 
