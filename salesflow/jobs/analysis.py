@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from salesflow.config import DEFAULT, Settings
 from salesflow.jobs.context import Run
 from salesflow.jobs.features import features_at
-from salesflow.plans import analysis
+from salesflow.plans import analysis, cross_sell
 from salesflow.plans.features import FEATURES
+from salesflow.plans.queue import latest_stock
 
 
 def margin_bridge(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
@@ -37,3 +38,11 @@ def feature_drift(spark: SparkSession, root: str, settings: Settings = DEFAULT)
     """How far the customers to be scored have moved from those the model was trained on."""
     run = Run(spark, root, settings)
     return analysis.feature_drift(features_at(run, settings.train_cutoff), features_at(run, settings.score_cutoff), FEATURES)
+
+
+def cross_sell_suggestions(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Products that each customer never bought but customers with similar purchases do."""
+    run = Run(spark, root, settings)
+    purchases = run.stored(run.fact.where(~F.col("is_return")).select("customer_id", "sku").distinct(), "purchases")
+    likeness = run.stored(cross_sell.product_likeness(purchases), "product_likeness")
+    return cross_sell.cross_sell_suggestions(purchases, likeness, run.dim_product, latest_stock(run.stock), settings.max_suggestions)

@@ -50,6 +50,7 @@ REFERENCE = {
     "margin_bridge": ("margin_bridge.sql", True),
     "cash_forecast": ("cash_forecast.sql", False),
     "portfolio_coverage": ("portfolio_coverage.sql", True),
+    "cross_sell_suggestions": ("cross_sell_suggestions.sql", True),
 }
 
 
