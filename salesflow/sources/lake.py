@@ -149,18 +149,30 @@ def register(
     The name is a view of one version's files, so readers see the old version or the
     new one and a stop in between never leaves the name without a table.
     """
-    lake, spark = staged.lake, staged.lake.spark
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {lake.database(staged.layer)}")
-    full = lake.table_name(staged.layer, staged.name)
+    rows = f"SELECT {', '.join(f'`{c}`' for c in staged.read().columns)} FROM parquet.`{staged.path}`"
+    return register_rows(staged.lake, staged.layer, staged.name, rows, comment, column_comments)
+
+
+def register_rows(
+    lake: Lake,
+    layer: str,
+    name: str,
+    rows: str,
+    comment: str | None = None,
+    column_comments: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Let ``layer.name`` show what the statement ``rows`` selects from stored files."""
+    spark = lake.spark
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {lake.database(layer)}")
+    full = lake.table_name(layer, name)
     if spark.catalog.tableExists(full) and spark.catalog.getTable(full).tableType != "VIEW":
         spark.sql(f"DROP TABLE {full}")
     comments = column_comments or {}
-    names = [f"`{c}`" for c in staged.read().columns]
-    described = [n + (f" COMMENT {quoted(comments[n[1:-1]])}" if comments.get(n[1:-1]) else "") for n in names]
+    described = [f"`{c}`" + (f" COMMENT {quoted(comments[c])}" if comments.get(c) else "") for c in spark.sql(rows).columns]
     spark.sql(
         f"CREATE OR REPLACE VIEW {full} ({', '.join(described)}) "
         + (f"COMMENT {quoted(comment)} " if comment else "")
-        + f"AS SELECT {', '.join(names)} FROM parquet.`{staged.path}`"
+        + f"AS {rows}"
     )
     return spark.table(full)
 
