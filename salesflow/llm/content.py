@@ -10,7 +10,7 @@ notice follows its frame.
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -29,6 +29,8 @@ FRAME_WORDS = set(
     "breadcrumbs header masthead footer sidebar widget related recommended share sharing social newsletter subscribe signup "
     "login search cookie cookies consent notice alert popup modal overlay toolbar pagination pager copyright".split()
 )
+#: Words in class, id or role of what usually holds the article.
+CONTENT_WORDS = set("article content entry main post recipe story".split())
 APART_WORDS = set("comment comments reply replies respond disqus complementary contentinfo".split())
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -36,9 +38,9 @@ _WORDS = re.compile("[a-z]+")
 #: Names of what stands beside an element, such as with-sidebar.
 _BESIDE = re.compile(r"\b(?:with|without|has|no)[-_][a-z_-]+")
 
-FRAMED, OPEN, ARTICLE, APART, FORM = -1, 0, 1, -2, -3
+FRAMED, OPEN, ARTICLE, APART, FORM, NAMED = -1, 0, 1, -2, -3, 2
 #: What surroundings add to the cost of a block: long texts and ties can outweigh each.
-HINTS = {FRAMED: -3, APART: -5, OPEN: 0, ARTICLE: 2, FORM: -1}
+HINTS = {FRAMED: -3.0, APART: -5.0, OPEN: 0.0, ARTICLE: 2.0, FORM: -1.0, NAMED: 1.2}
 
 
 class Blocks(HTMLParser):
@@ -46,7 +48,9 @@ class Blocks(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.stack: list[tuple[str, int, int]] = [("", OPEN, 0)]  # tag, surroundings, element's number
+        # Tag, surroundings, element's number, and the innermost tag that isn't inline.
+        self.stack: list[tuple[str, int, int, str]] = [("", OPEN, 0, "")]
+        self.open: Counter[str] = Counter()
         self.made = self.unseen = self.links = self.linked = 0
         self.text: list[str] = []
         self.blocks: list[tuple[str, int, int, float, bool]] = []
@@ -54,8 +58,8 @@ class Blocks(HTMLParser):
     def flush(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            outer = next((x for x in reversed(self.stack) if x[0] not in INLINE), self.stack[0])
-            heading = len(outer[0]) == 2 and outer[0][0] == "h"
+            outer = self.stack[-1][3]
+            heading = len(outer) == 2 and outer[0] == "h"
             self.blocks.append((text, self.stack[-1][2], self.stack[-1][1], min(1.0, self.linked / len(text)), heading))
         self.text, self.linked = [], 0
 
@@ -83,6 +87,8 @@ class Blocks(HTMLParser):
                 around = ARTICLE
             elif words & FRAME_WORDS or tag == "header" and around != ARTICLE:
                 around = FRAMED
+            elif words & CONTENT_WORDS and around in (OPEN, FORM):
+                around = NAMED
             elif tag == "form":
                 around = FORM
         if tag == "a":
@@ -91,13 +97,17 @@ class Blocks(HTMLParser):
         if tag not in INLINE and tag not in ("p", "li", "tr", "td", "dd", "dt") and not re.fullmatch("h[1-6]", tag):
             self.made += 1
             number = self.made
-        self.stack.append((tag, around, number))
+        self.stack.append((tag, around, number, self.stack[-1][3] if tag in INLINE else tag))
+        self.open[tag] += 1
 
     def end(self, tag: str, within: set[str]) -> None:
         """End the innermost open ``tag`` and what is left open inside it, if it lies in the same parent."""
+        if not self.open[tag]:
+            return
         for at in range(len(self.stack) - 1, 0, -1):
             if self.stack[at][0] == tag:
-                for name, _, _ in self.stack[at:]:
+                for name, *_ in self.stack[at:]:
+                    self.open[name] -= 1
                     self.unseen -= name in UNSEEN
                     self.links -= name == "a"
                 del self.stack[at:]
@@ -117,11 +127,31 @@ class Blocks(HTMLParser):
                 self.linked += len(data)
 
 
-def cost(text: str, around: int, linked: float, heading: bool) -> float:
+def page_hints(blocks: list[tuple[str, int, int, float, bool]]) -> dict[int, float]:
+    """What surroundings count for on this page, by how its unlinked words are spread over them.
+
+    An article weakens what stands outside it. Frames hold the article only where little
+    text stands elsewhere, as in a page that is all sidebar. A page with few words and no
+    mark of an article has a short one.
+    """
+    words = dict.fromkeys(HINTS, 0.0)
+    for text, _, around, linked, _ in blocks:
+        words[around] += (text.count(" ") + 1) * (1 - linked)
+    hints = dict(HINTS)
+    if words[ARTICLE] > words[OPEN] / 2:
+        hints[OPEN] -= 3
+    elif not words[ARTICLE] + words[NAMED] + words[FORM] and words[FRAMED] / 8 <= words[OPEN] < 40:
+        hints[OPEN] += 1
+    if words[ARTICLE] + words[NAMED] + words[OPEN] + words[FORM] > words[FRAMED] / 8:
+        hints[FRAMED] -= 3
+    return hints
+
+
+def cost(text: str, hint: float, linked: float, heading: bool) -> float:
     """Above 0 the block looks like content, below 0 like boilerplate."""
     words = text.count(" ") + 1
     looks = min(words, 40) / 10 - 0.4 + 0.4 * (text[-1] in ".!?:;\"'”»") + 0.5 * heading - 3 * linked
-    return looks + HINTS[around]
+    return looks + hint
 
 
 def minimum_cut(costs: list[float], ties: list[tuple[int, int, float]]) -> list[bool]:
@@ -186,7 +216,8 @@ def main_text(html: str | None) -> str:
     parser.close()
     parser.flush()
     blocks = parser.blocks
-    costs = [cost(text, around, linked, heading) for text, _, around, linked, heading in blocks]
+    hints = page_hints(blocks)
+    costs = [cost(text, hints[around], linked, heading) for text, _, around, linked, heading in blocks]
     ties = [(k, k + 1, 0.6 if a[1] == b[1] else 0.1) for k, (a, b) in enumerate(zip(blocks, blocks[1:]))]
     parents: dict[int, int] = {}
     for k, block in enumerate(blocks):  # a node of its own ties the blocks of one parent
