@@ -232,7 +232,10 @@ def search_index(index: DataFrame, queries: DataFrame, k: int, breadth: int = BR
                     names = np.repeat(np.array([q["id"] for q in asked], np.int64), real.sum(axis=1))
                     yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(ids[found[real]]), pa.array(exact[real])], ["query", "id", "score"])
 
-    return blocks.join(index, "dims").mapInArrow(search, "query long, id long, score double")
+    # Each block goes to every shard of its length, so shards are searched in tasks of their own.
+    shards = index.groupBy("dims").agg(F.max("shard").alias("last"))
+    sent = blocks.join(F.broadcast(shards), "dims").withColumn("shard", F.explode(F.sequence(F.lit(0), "last"))).drop("last")
+    return sent.join(index, ["dims", "shard"]).mapInArrow(search, "query long, id long, score double")
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int = 20, breadth: int = BREADTH) -> DataFrame:
