@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 #: Likeness is summed in whole units of this size, so a score doesn't depend on the order of rows.
 UNITS = 10**14
+#: Up to so many pairs of products (about 100 MB) are sent to all executors.
+BROADCAST_PAIRS = 1_500_000
 
 
 def product_likeness(purchases: DataFrame) -> DataFrame:
@@ -36,8 +38,11 @@ def cross_sell_suggestions(purchases: DataFrame, likeness: DataFrame, products:
     offered = products.where(~F.col("is_discontinued")).select(F.col("sku").alias("other"), "description")
     units = F.round(F.col("likeness") * UNITS).cast("long")
     toward = likeness.join(offered.select("other"), "other").select("sku", "other", units.alias("units"), (F.col("sku") == F.col("other")).alias("own"))
-    # A product that the customer has meets itself here, so no second join has to take it out.
-    scored = purchases.join(toward, "sku").groupBy("customer_id", "other").agg(F.sum("units").alias("units"), F.max("own").alias("own"))
+    if likeness.count() <= BROADCAST_PAIRS:
+        toward = F.broadcast(toward)
+    # With each customer's purchases in one place, the sums need no shuffle of their own. A product
+    # that the customer has meets itself here, so no second join has to take it out.
+    scored = purchases.repartition("customer_id").join(toward, "sku").groupBy("customer_id", "other").agg(F.sum("units").alias("units"), F.max("own").alias("own"))
     score = F.round(F.col("units") / UNITS, 6)
     new = scored.where(~F.col("own")).select("customer_id", "other", score.alias("score")).where("score > 0")
     best = Window.partitionBy("customer_id").orderBy(F.col("score").desc(), "other")
