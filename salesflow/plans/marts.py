@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesflow.functions.measures import MONEY, count_where, money_ratio, money_round, ratio
@@ -228,23 +228,24 @@ def monthly_revenue(fact: DataFrame, calendar: DataFrame, peak_months: Sequence[
 
 
 def brand_ranking(fact: DataFrame) -> DataFrame:
-    """Per brand: revenue, margin, ratio, share of all revenue, SKUs and orders."""
-    by_sku = fact.groupBy("brand", "sku").agg(
-        F.sum("revenue").alias("revenue"), F.sum("margin").alias("margin")
-    )
-    money_part = by_sku.groupBy("brand").agg(
-        F.sum("revenue").alias("_rev"), F.sum("margin").alias("_mar"), F.count(F.lit(1)).alias("skus")
+    """Per brand: revenue, margin, ratio, share of all revenue, SKUs and orders.
+
+    The fact is read once: one row of each brand's part of an order stands for the order,
+    so orders and amounts are summed per SKU together. The rows come from the join
+    grouped by order, so marking that row needs no shuffle.
+    """
+    part = Window.partitionBy("order_id", "brand").orderBy("sku")
+    rows = fact.select("brand", "sku", "revenue", "margin", (F.row_number().over(part) == 1).cast("int").alias("is_first"))
+    by_sku = rows.groupBy("brand", "sku").agg(
+        F.sum("revenue").alias("revenue"), F.sum("margin").alias("margin"), F.sum("is_first").alias("orders")
     )
-    order_part = (
-        fact.groupBy("brand", "order_id").agg(F.count(F.lit(1)).alias("_n"))
-        .groupBy("brand")
-        .agg(F.count(F.lit(1)).alias("orders"))
+    by_brand = by_sku.groupBy("brand").agg(
+        F.sum("revenue").alias("_rev"), F.sum("margin").alias("_mar"), F.count(F.lit(1)).alias("skus"), F.sum("orders").alias("orders")
     )
-    total = money_part.agg(F.sum("_rev").alias("_total"))
+    # One row a brand, so the total over all of them may be taken in one task.
+    total = F.sum("_rev").over(Window.partitionBy(F.lit(0)))
     return (
-        money_part.join(order_part, money_part["brand"].eqNullSafe(order_part["brand"]))
-        .select(money_part["*"], order_part["orders"])
-        .crossJoin(F.broadcast(total))
+        by_brand.withColumn("_total", total)
         .select(
             "brand",
             money_round("_rev").alias("revenue"),
