@@ -211,6 +211,10 @@ def business_report(spark: SparkSession, root: str, settings: Settings = DEFAULT
 
 # Checks and the nightly refresh.
 
+#: What the checks and the product mart read of the fact.
+CHECKED_COLUMNS = ("order_id", "customer_id", "sku", "order_date", "year", "month", "quantity", "is_return", "revenue", "margin")
+
+
 def _assertions(run: Run, fact: DataFrame, product_month_df: DataFrame) -> DataFrame:
     return assertions(
         fact,
@@ -234,9 +238,8 @@ def checked_gold(run: Run, fact: DataFrame, product_month_df: DataFrame) -> Data
 def gold_assertions(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Every gold consistency check in one report; raises after reporting a failure."""
     run = Run(spark, root, settings)
-    fact = run.stored(run.fact, "fact_sales")
-    pm = marts.product_month(fact, run.dim_product, marts.abc_classes(fact, "sku", settings.abc_cuts))
-    return checked_gold(run, fact, pm)
+    fact = run.stored(run.fact.select(*CHECKED_COLUMNS), "fact_sales")
+    return checked_gold(run, fact, product_mart(run, fact))
 
 
 def _gold_marts(run: Run) -> dict[str, DataFrame]:
