@@ -141,6 +141,10 @@ VIEW_BUILDERS = {
 }
 
 
+#: What the views read of the fact.
+VIEW_COLUMNS = ("order_id", "sku", "order_date", "year", "month", "category", "brand", "quantity", "revenue", "margin")
+
+
 def _views(run: Run) -> dict[str, DataFrame]:
     return {name: build(run) for name, build in VIEW_BUILDERS.items()}
 
@@ -198,7 +202,9 @@ def filter_values(spark: SparkSession, root: str, settings: Settings = DEFAULT)
 
 def business_report(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """The six saved business questions as one listing."""
-    v = _views(Run(spark, root, settings))
+    run = Run(spark, root, settings)
+    run.fact = run.stored(run.fact.select(*VIEW_COLUMNS), "report_sales")
+    v = _views(run)
     return reports.business_report(
         v["stockout_by_brand"],
         v["at_risk_customers"],
