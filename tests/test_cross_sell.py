@@ -26,3 +26,16 @@ def test_suggestions_are_new_offered_and_ranked(spark):
     assert len(cross_sell_suggestions(purchases, likeness, products, stock, 1).collect()) == 4
     empty = purchases.limit(0)
     assert cross_sell_suggestions(empty, product_likeness(empty), products, stock).count() == 0
+
+
+def test_matrices_and_joins_give_the_same(spark):
+    purchases = spark.range(4000).selectExpr("id % 97 AS customer_id", "concat('p', cast(pow(id % 211, 2) AS int) % 61) AS sku").distinct()
+    products = purchases.selectExpr("sku", "'' AS description", "sku LIKE '%7' AS is_discontinued").distinct()
+    stock = spark.createDataFrame([("p1", 3)], "sku string, balance int")
+    found = []
+    for most_in_matrix in (100, 10):
+        likeness = product_likeness(purchases, most_in_matrix)
+        rows = cross_sell_suggestions(purchases, likeness, products, stock, 5, most_in_matrix)
+        assert ("MapInArrow" in rows._jdf.queryExecution().toString()) == (most_in_matrix == 100)
+        found.append(sorted(map(tuple, rows.collect()), key=str))
+    assert found[0] == found[1] and len(found[0]) > 97
