@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from salesflow.jobs import gold
 from salesflow.jobs.context import Run
 from salesflow.plans import marts
+from salesflow.plans.features import mix_features
 from salesflow.sources.lake import Lake, new_run_id, stage
 
 
@@ -51,3 +54,11 @@ def test_brand_ranking_counts_orders_and_products(spark):
     money = fact.withColumns({c: F.col(c).cast("decimal(18,2)") for c in ("revenue", "margin")})
     got = {r["brand"]: (r["revenue"], r["skus"], r["orders"], r["share"]) for r in marts.brand_ranking(money).collect()}
     assert got == {"a": (12, 2, 2, 0.5455), None: (10, 1, 1, 0.4545)}
+
+
+def test_product_mix_shuffles_purchases_once(spark):
+    rows = [(1, "x", "a", "c", 2.0), (1, "y", "b", "c", 6.0), (1, "x", "a", "c", 1.0), (2, "z", None, "d", 5.0)]
+    fact = spark.createDataFrame(rows, "customer_id long, sku string, brand string, category string, revenue double")
+    mix = mix_features(fact.withColumn("order_date", F.lit("2026-01-05").cast("date")), dt.date(2026, 2, 1))
+    assert mix._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert sorted(map(tuple, mix.collect())) == [(1, 2, 1, 2, 6 / 9), (2, 1, 1, 1, 1.0)]
