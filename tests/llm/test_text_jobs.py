@@ -303,6 +303,36 @@ def test_edited_lines_are_found_among_many_with_the_same_phrase(spark):
     assert {r["doc_id"] for r in gone.collect()} == {1000 + k for k in range(0, 400, 10)}
 
 
+def _word_edits(one, other):
+    row = list(range(len(other) + 1))
+    for i, a in enumerate(one, 1):
+        last, row[0] = row[0], i
+        for j, b in enumerate(other, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (a != b))
+    return row[-1]
+
+
+def test_repeats_among_many_variants_equal_brute_force(spark):
+    pick = random.Random(5)
+    texts = []  # made-up lines from two templates, some with a copy in which two words differ
+    for k in range(240):
+        words = [f"t{k % 2}w{j}" for j in range(10)] + [f"own{k}x{j}" for j in range(3)]
+        texts.append(words)
+        if k % 3 == 0:
+            copy = words[:]
+            for at in (pick.randrange(10), 10):
+                copy[at] = f"new{k}y{at}"
+            texts.append(copy)
+    pick.shuffle(texts)
+    root = list(range(len(texts)))
+    for a, b in itertools.combinations(range(len(texts)), 2):
+        if root[a] != root[b] and len({*texts[a]} & {*texts[b]}) >= 11 and _word_edits(texts[a], texts[b]) <= 2:
+            low, high = sorted((root[a], root[b]))
+            root = [low if r == high else r for r in root]
+    gone = lines.repeated_lines(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string"))
+    assert {r["doc_id"]: r["kept_doc"] for r in gone.collect()} == {i: r for i, r in enumerate(root) if i != r}
+
+
 def test_short_lines_and_lines_without_spaces_are_repeated_if_equal(spark):
     rows = [(1, "All rights reserved.\n---\n日本語の長い一行です"), (2, "all rights reserved\n---\n日本語の長い一行です\nAll rights"), (3, "\n\n")]
     got = {r["doc_id"]: r["text"] for r in lines.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
