@@ -312,7 +312,9 @@ def _word_edits(one, other):
     return row[-1]
 
 
-def test_repeats_among_many_variants_equal_brute_force(spark):
+@pytest.mark.parametrize("block", [50, 1000])
+def test_repeats_among_many_variants_equal_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(lines, "BLOCK", block)
     pick = random.Random(5)
     texts = []  # made-up lines from two templates, some with a copy in which two words differ
     for k in range(240):
