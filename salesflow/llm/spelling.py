@@ -6,6 +6,9 @@ into ``PARTS`` parts, and a word gets a signature for each choice of all parts b
 two close words share one; equal signatures are joined and the pairs verified. Close words
 also begin or end alike, since only one place differs; each signature is therefore taken
 once with the first letters and once with the last, which keeps the joined groups small.
+
+Tables of words grow with the texts and are several times larger in memory than their files,
+so they are always joined by a shuffle, not broadcast through Spark's driver.
 """
 
 from __future__ import annotations
@@ -85,6 +88,7 @@ def near_words(words: DataFrame, least_letters: int = LEAST_LETTERS) -> DataFram
     """All pairs (a, b), a < b, of different words that one inserted, deleted or replaced letter parts.
 
     ``words`` has each word once, in column ``word``, with at least ``least_letters`` letters.
+    Each word has twenty signatures, but Spark takes their table to be as small as that of the words.
     """
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -96,7 +100,7 @@ def near_words(words: DataFrame, least_letters: int = LEAST_LETTERS) -> DataFram
     one = words.select("word").mapInArrow(signed, "a string, signature long")
     two = one.select(F.col("a").alias("b"), "signature")
     close = F.levenshtein("a", "b", 1) == 1
-    return one.join(two, "signature").where((F.col("a") < F.col("b")) & close).select("a", "b").distinct()
+    return one.join(two.hint("merge"), "signature").where((F.col("a") < F.col("b")) & close).select("a", "b").distinct()
 
 
 def spelling_variants(docs: DataFrame, least_count: int = LEAST_COUNT, least_letters: int = LEAST_LETTERS, times: int = TIMES) -> DataFrame:
@@ -112,7 +116,7 @@ def spelling_variants(docs: DataFrame, least_count: int = LEAST_COUNT, least_let
     pairs = written(near_words(words, least_letters), "near-words")
     both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
     best = (
-        both.join(words.select(F.col("word").alias("b"), F.col("n").alias("near_n")), "b")
+        both.join(words.select(F.col("word").alias("b"), F.col("n").alias("near_n")).hint("merge"), "b")
         .groupBy("a").agg(F.count("*").alias("n_near"), F.min(F.struct(-F.col("near_n"), "b")).alias("first"))
         .select(F.col("a").alias("word"), "n_near", F.col("first.b").alias("near"), (-F.col("first.col1")).alias("near_n"))
     )
@@ -124,7 +128,7 @@ def spelling_variants(docs: DataFrame, least_count: int = LEAST_COUNT, least_let
         ),
         "forms",
     )
-    return formed.join(_roots(formed), "word", "left").select(
+    return formed.join(_roots(formed).hint("merge"), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n"
     )
 
@@ -134,7 +138,7 @@ def _roots(formed: DataFrame) -> DataFrame:
     steps = formed.where("form is not null").select("word", F.col("form").alias("root"))
     while True:
         onward = steps.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        steps = written(steps.join(onward, "root", "left").select("word", F.coalesce("next", "root").alias("root"), "next"), "roots")
+        steps = written(steps.join(onward.hint("merge"), "root", "left").select("word", F.coalesce("next", "root").alias("root"), "next"), "roots")
         if steps.where("next is not null").isEmpty():
             return steps.drop("next")
         steps = steps.drop("next")

@@ -94,6 +94,12 @@ def test_all_near_words_are_found(spark):
     assert got == {(a, b) for a, b in itertools.combinations(words, 2) if one_apart(a, b)}
 
 
+def test_signatures_of_words_are_not_broadcast(spark):
+    pairs = spelling.near_words(spark.createDataFrame([("garden",), ("gardens",)], "word string"))
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_variants_follow_to_their_root(spark):
     texts = [
         "Colour " * 30 + "kolour " * 150, "colur " * 5, "KOLOUR-colour\nÉtudier étudier",  # É isn't lowered
