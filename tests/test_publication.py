@@ -46,6 +46,22 @@ def test_a_feed_that_differs_from_its_file_is_not_published(spark, tmp_path):
     assert lake.table("raw", "erp_stock").first()["a"] == "007"
 
 
+def test_a_feed_may_come_in_pieces(spark, tmp_path):
+    pieces = {"header.csv": "a,b\n", "part-0.csv": "1,x\n2, y \n", "part-1.csv": "a,b\n\\N,\"\"\n", "_SUCCESS": ""}
+    (tmp_path / "erp" / "orders.csv").mkdir(parents=True)
+    for name, text in pieces.items():
+        (tmp_path / "erp" / "orders.csv" / name).write_text(text)
+    manifest = landing.arrival_manifest(spark, str(tmp_path), [("erp", "orders")])
+    found = manifest.first()
+    assert (found["present"], found["bytes"], found["rows"], found["passed"]) == (True, sum(map(len, pieces.values())), 4, True)
+    assert found["source_path"].endswith("/erp/orders.csv")
+    report, staged = landing.stage_feeds(Lake.of(spark, "pieces_"), manifest, "one", {"orders": "pieces_orders"}, "\\N")
+    assert report.first()["difference"] == 0
+    rows = staged["pieces_orders"].read()
+    assert sorted((r["a"] or "", r["b"]) for r in rows.collect()) == [("", ""), ("1", "x"), ("2", " y "), ("a", "b")]
+    assert {r["source_path"] for r in rows.collect()} == {found["source_path"]}
+
+
 def test_a_table_changes_from_one_version_to_the_next(spark):
     lake = Lake.of(spark, "versions_")
     one, two = spark.createDataFrame([(1, 5)], "a int, part int"), spark.createDataFrame([("x", 2.5, 5)], "b string, a double, part int")
