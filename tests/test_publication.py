@@ -10,7 +10,7 @@ from salesflow.config import DEFAULT
 from salesflow.jobs import gold
 from salesflow.plans.quality import QualityError
 from salesflow.sources import landing
-from salesflow.sources.lake import Lake, append_history, register, replace_table, stage
+from salesflow.sources.lake import Lake, append_history, discarded_if_stopped, register, replace_table, stage
 
 
 def write(folder, system: str, feed: str, text: str) -> None:
@@ -74,6 +74,21 @@ def test_a_table_changes_from_one_version_to_the_next(spark):
     assert spark.catalog.getTable(lake.table_name("gold", "t")).description == "Second"
 
 
+def test_a_stopped_refresh_keeps_only_what_it_published(spark, tmp_path):
+    lake, rows = Lake(spark, str(tmp_path), "stopped_"), spark.range(3)
+    earlier = stage(lake, rows, "gold", "earlier", "v1")
+    published = replace_table(lake, rows, "gold", "t", "v1")
+    with pytest.raises(QualityError), discarded_if_stopped(lake):
+        replace_table(lake, rows.limit(1), "gold", "report", "v2")
+        stage(lake, rows.limit(2), "gold", "t", "v2")
+        raise QualityError("stopped")
+    assert sorted(str(p.relative_to(tmp_path)) for p in tmp_path.glob("gold/*/*")) == [
+        "gold/earlier/version=v1", "gold/report/version=v2", "gold/t/version=v1",
+    ]
+    replace_table(lake, rows.limit(1), "gold", "t", "v3")
+    assert (published.count(), lake.table("gold", "t").count(), earlier.read().count()) == (3, 1, 3)
+
+
 def test_failed_assertions_leave_a_report_and_nothing_else(spark, small):
     settings = replace(DEFAULT, fact_rows_range=(0, 0))
     with pytest.raises(QualityError, match="fact_row_count"):
