@@ -133,7 +133,7 @@ def portfolio_gaps(spark: SparkSession, root: str, settings: Settings = DEFAULT)
 
 VIEW_BUILDERS = {
     "monthly_revenue": lambda run: marts.monthly_revenue(run.fact, run.calendar, run.settings.peak_months),
-    "brand_ranking": lambda run: marts.brand_ranking(run.fact),
+    "brand_ranking": lambda run: marts.brand_ranking(run.fact, run.is_fact_stored),
     "category_margin": lambda run: marts.category_margin(run.fact),
     "at_risk_customers": lambda run: marts.at_risk_customers(run.dim_customer, run.settings.idle_days),
     "launch_effect": lambda run: marts.launch_effect(run.fact, run.dim_product, run.settings.launch_window_days),
@@ -203,7 +203,7 @@ def filter_values(spark: SparkSession, root: str, settings: Settings = DEFAULT)
 def business_report(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """The six saved business questions as one listing."""
     run = Run(spark, root, settings)
-    run.fact = run.stored(run.fact.select(*VIEW_COLUMNS), "report_sales")
+    run.read_stored_fact(run.stored(run.fact.select(*VIEW_COLUMNS), "report_sales"))
     v = _views(run)
     return reports.business_report(
         v["stockout_by_brand"],
@@ -260,7 +260,7 @@ def _gold_marts(run: Run) -> dict[str, DataFrame]:
 def stage_fact(run: Run) -> Staged:
     """Write the fact by year and month; from here on the run reads the stored rows."""
     staged = stage_gold(run, run.fact_plan, "fact_sales", ("year", "month"))
-    run.fact = staged.read().select(*FACT_COLUMNS)
+    run.read_stored_fact(staged.read().select(*FACT_COLUMNS))
     return staged
 
 

@@ -233,21 +233,14 @@ def monthly_revenue(fact: DataFrame, calendar: DataFrame, peak_months: Sequence[
     )
 
 
-def brand_ranking(fact: DataFrame) -> DataFrame:
+def brand_ranking(fact: DataFrame, is_stored: bool = False) -> DataFrame:
     """Per brand: revenue, margin, ratio, share of all revenue, SKUs and orders.
 
-    The fact is read once: one row of each brand's part of an order stands for the order,
-    so orders and amounts are summed per SKU together. The rows come from the join
-    grouped by order, so marking that row needs no shuffle.
+    The fact is read once. Planned rows come from a join grouped by order, so one row of each
+    brand's part of an order can stand for the order without a shuffle. Stored rows would all be
+    shuffled for that; of them each task passes on only its different SKUs and orders.
     """
-    part = Window.partitionBy("order_id", "brand").orderBy("sku")
-    rows = fact.select("brand", "sku", "revenue", "margin", (F.row_number().over(part) == 1).cast("int").alias("is_first"))
-    by_sku = rows.groupBy("brand", "sku").agg(
-        F.sum("revenue").alias("revenue"), F.sum("margin").alias("margin"), F.sum("is_first").alias("orders")
-    )
-    by_brand = by_sku.groupBy("brand").agg(
-        F.sum("revenue").alias("_rev"), F.sum("margin").alias("_mar"), F.count(F.lit(1)).alias("skus"), F.sum("orders").alias("orders")
-    )
+    by_brand = _stored_brands(fact) if is_stored else _planned_brands(fact)
     # One row a brand, so the total over all of them may be taken in one task.
     total = F.sum("_rev").over(Window.partitionBy(F.lit(0)))
     return (
@@ -264,6 +257,24 @@ def brand_ranking(fact: DataFrame) -> DataFrame:
     )
 
 
+def _stored_brands(fact: DataFrame) -> DataFrame:
+    return fact.groupBy("brand").agg(
+        F.sum("revenue").alias("_rev"), F.sum("margin").alias("_mar"),
+        F.count_distinct("sku").alias("skus"), F.count_distinct("order_id").alias("orders"),
+    )
+
+
+def _planned_brands(fact: DataFrame) -> DataFrame:
+    part = Window.partitionBy("order_id", "brand").orderBy("sku")
+    rows = fact.select("brand", "sku", "revenue", "margin", (F.row_number().over(part) == 1).cast("int").alias("is_first"))
+    by_sku = rows.groupBy("brand", "sku").agg(
+        F.sum("revenue").alias("revenue"), F.sum("margin").alias("margin"), F.sum("is_first").alias("orders")
+    )
+    return by_sku.groupBy("brand").agg(
+        F.sum("revenue").alias("_rev"), F.sum("margin").alias("_mar"), F.count(F.lit(1)).alias("skus"), F.sum("orders").alias("orders")
+    )
+
+
 def category_margin(fact: DataFrame) -> DataFrame:
     """Per category: revenue, margin, margin ratio and units moved."""
     per = fact.groupBy("category").agg(

@@ -56,6 +56,17 @@ def test_brand_ranking_counts_orders_and_products(spark):
     assert got == {"a": (12, 2, 2, 0.5455), None: (10, 1, 1, 0.4545)}
 
 
+def test_brands_of_a_stored_fact_are_summed_before_the_shuffle(spark):
+    rows = [("a", "x", 1, 10, 4), ("a", "y", 1, 5, 1), ("a", "x", 2, -3, -1), (None, "z", 1, 8, 2), (None, "z", 1, 2, 0)]
+    fact = spark.createDataFrame(rows, "brand string, sku string, order_id long, revenue long, margin long")
+    run = Run(spark, "unused")
+    run.read_stored_fact(fact.withColumns({c: F.col(c).cast("decimal(18,2)") for c in ("revenue", "margin")}))
+    ranking = gold.VIEW_BUILDERS["brand_ranking"](run)
+    first = plan(ranking).splitlines()[::-1]
+    assert next(line for line in first if "Aggregate" in line or "Window" in line).strip(" +-:").startswith("Aggregate")
+    assert sorted(map(tuple, ranking.collect()), key=str) == sorted(map(tuple, marts.brand_ranking(run.fact).collect()), key=str)
+
+
 def test_product_mix_shuffles_purchases_once(spark):
     rows = [(1, "x", "a", "c", 2.0), (1, "y", "b", "c", 6.0), (1, "x", "a", "c", 1.0), (2, "z", None, "d", 5.0)]
     fact = spark.createDataFrame(rows, "customer_id long, sku string, brand string, category string, revenue double")
