@@ -73,9 +73,12 @@ def ranked_breakdown(
     """One row per value of ``by`` with its measure and rank, ordered by rank.
 
     ``measure`` is ``revenue``, ``margin`` or ``margin_ratio``. Ties are
-    broken by the grouping value, ascending.
+    broken by the grouping value, ascending. None of these counts orders, so
+    the rows are summed straight to one per value.
     """
-    m = sales_measures(fact, [by], filters).select(by, measure)
+    sums = apply_filters(fact, filters).groupBy(by).agg(F.sum("revenue").alias("revenue"), F.sum("margin").alias("margin"))
+    money = [F.col(c).cast("decimal(18,2)").alias(c) for c in ("revenue", "margin")]
+    m = sums.select(by, *money, ratio("margin", "revenue").alias("margin_ratio")).select(by, measure)
     direction = F.col(measure).asc_nulls_last() if ascending else F.col(measure).desc_nulls_last()
     ranked = with_global_position(m, [direction, F.col(by).asc_nulls_last()], "rank")
     return ranked.select(by, measure, F.col("rank").cast("int")).orderBy("rank")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from salesflow.jobs import gold
 from salesflow.jobs.context import Run
-from salesflow.plans import marts
+from salesflow.plans import marts, reports
 from salesflow.plans.features import mix_features
 from salesflow.sources.lake import Lake, new_run_id, stage
 
@@ -73,3 +73,12 @@ def test_product_mix_shuffles_purchases_once(spark):
     mix = mix_features(fact.withColumn("order_date", F.lit("2026-01-05").cast("date")), dt.date(2026, 2, 1))
     assert mix._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
     assert sorted(map(tuple, mix.collect())) == [(1, 2, 1, 2, 6 / 9), (2, 1, 1, 1, 1.0)]
+
+
+@pytest.mark.parametrize("measure", ["revenue", "margin", "margin_ratio"])
+def test_a_ranked_breakdown_needs_no_orders(spark, small, measure):
+    fact = Run(spark, small).fact
+    sums = {r["brand"]: r[measure] for r in reports.sales_measures(fact, ["brand"]).collect()}
+    rows = reports.ranked_breakdown(fact.drop("order_id"), "brand", measure).collect()
+    assert {r["brand"]: r[measure] for r in rows} == sums
+    assert [r["rank"] for r in rows] == list(range(1, len(sums) + 1))
