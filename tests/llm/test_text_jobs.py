@@ -335,6 +335,16 @@ def test_repeats_among_many_variants_equal_brute_force(spark, monkeypatch, block
     assert {r["doc_id"]: r["kept_doc"] for r in gone.collect()} == {i: r for i, r in enumerate(root) if i != r}
 
 
+def test_lines_are_compared_a_part_at_a_time(spark, monkeypatch):
+    most, joined = [], lines._neighbours
+    monkeypatch.setattr(lines, "_neighbours", lambda shared, similarity: most.append(shared.count()) or joined(shared, similarity))
+    # Made-up lines, each with a copy in which one word differs.
+    texts = [" ".join(f"w{i}x{j}" if j != odd else "other" for j in range(12)) for i in range(60) for odd in (3, 99)]
+    gone = lines.repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert sorted(r["doc_id"] for r in gone.collect()) == list(range(1, 120, 2))
+    assert max(most) < sum(most) / 2
+
+
 def test_short_lines_and_lines_without_spaces_are_repeated_if_equal(spark):
     rows = [(1, "All rights reserved.\n---\n日本語の長い一行です"), (2, "all rights reserved\n---\n日本語の長い一行です\nAll rights"), (3, "\n\n")]
     got = {r["doc_id"]: r["text"] for r in lines.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
